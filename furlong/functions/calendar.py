@@ -30,8 +30,8 @@ def shift_clock(time: Column | str, hours: int = 1) -> Column:
 def ordinal_date(text: Column | str) -> Column:
     """Date of a text such as '21st August 2021'; null when it does not parse."""
     t = F.regexp_replace(F.trim(_col(text)), r"^(\d{1,2})(st|nd|rd|th)\b", "$1")
-    return F.coalesce(F.try_to_date(t, F.lit("d MMMM yyyy")),
-                      F.try_to_date(t, F.lit("d MMM yyyy")))
+    return F.coalesce(F.try_to_date(t, "d MMMM yyyy"),
+                      F.try_to_date(t, "d MMM yyyy"))
 
 
 def weekday_monday0(date: Column | str) -> Column:
