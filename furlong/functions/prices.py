@@ -123,10 +123,12 @@ def finish_position(finished: Column | str, horses_race: Column | str) -> Column
 
 def payoff(stake: float, back: Column | str, finished: Column | str) -> Column:
     """Payoff of a back bet: a win pays stake x (back - 1); 'NR' or a null
-    finish pays 0; any other finish loses the stake. Rounded to 2 places."""
+    finish pays 0; any other finish loses the stake. Without a price only a
+    void bet has a payoff. Rounded to 2 places."""
     back = _col(back)
     won = is_win(finished)
-    raw = (F.when(won, F.lit(stake) * (back - 1))
-           .when(is_void(finished), F.lit(0.0))
+    raw = (F.when(is_void(finished), F.lit(0.0))
+           .when(back.isNull(), F.lit(None).cast("double"))
+           .when(won, F.lit(stake) * (back - 1))
            .otherwise(F.lit(-stake)))
     return round_half_even(raw, 2)
