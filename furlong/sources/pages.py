@@ -11,10 +11,12 @@ Spark's ``xpath`` functions.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
          "param", "source", "track", "wbr"}
@@ -295,3 +297,9 @@ def calendar_batches(batches):
     for pdf in batches:
         yield pd.DataFrame({"page_id": pdf.page_id,
                             "date_text": [date_header(h) for h in pdf.html]})
+
+
+# The batch functions above only need the standard library and pandas, so
+# they are shipped to Python workers by value: executors need not have this
+# package installed for page extraction to run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
