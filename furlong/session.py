@@ -15,11 +15,17 @@ MODEL_DIR_CONF = "furlong.model.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "furlong") -> SparkSession:
-    """A session with the settings the jobs assume (UTC clock, AQE on)."""
+                  app_name: str = "furlong", driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume (UTC clock, AQE on).
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    the tasks and holds fitted forests; it only applies to a new JVM.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

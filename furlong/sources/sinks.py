@@ -7,27 +7,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.session import output_root
+from furlong.session import ensure_checkpoint_dir, output_root
+
+#: Session setting: folder grain of tables partitioned by ``date``. "month"
+#: (default) folds a month of race days into one folder; "day" gives each
+#: date its own folder, for deployments where a single day is large.
+GRAIN_CONF = "furlong.partition.grain"
+#: Folder column used in place of ``date`` at month grain.
+MONTH_COLUMN = "month"
+
+
+def partition_grain(spark: SparkSession) -> str:
+    value = (spark.conf.get(GRAIN_CONF, None) or "month").lower()
+    if value not in ("day", "month"):
+        raise ValueError(f"{GRAIN_CONF} must be 'day' or 'month', not {value!r}")
+    return value
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completed table write."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def folder_columns(df: DataFrame, partition_by: Sequence[str],
+                   grain: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with the folder columns it is written under: ``date`` becomes
+    the first day of its month at month grain."""
+    parts = list(partition_by)
+    if grain == "month" and "date" in parts:
+        df = df.withColumn(MONTH_COLUMN, F.trunc("date", "month"))
+        parts = [MONTH_COLUMN if c == "date" else c for c in parts]
+    return df, parts
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                      sort_within: Sequence[str] = ()) -> DataFrame:
-    """Replace only the partitions of ``path`` that ``df`` touches.
+                      sort_within: Sequence[str] = (), grain: str | None = None) -> DataFrame:
+    """Replace only the ``partition_by`` values of ``path`` that ``df`` holds.
 
     Dynamic partition overwrite makes a rerun with the same input idempotent
-    and leaves other days alone. Rows are clustered by the partition columns
-    first so each partition is written by few tasks, not one file per task.
-    Returns the written rows read back with the input's schema and column
-    order.
+    and leaves other values alone. At month grain a folder holds many days:
+    the stored rows of the touched months whose days ``df`` does not carry
+    are merged back in (checkpointed first, so the write never reads the
+    folders it replaces). Rows are spread with a rebalance hint, so adaptive
+    execution splits a large folder over several tasks and packs small ones
+    together. Returns the written rows read back in ``df``'s shape.
     """
-    out = df.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    spark = df.sparkSession
+    grain = grain or partition_grain(spark)
+    out, parts = folder_columns(df, partition_by, grain)
+    if parts != list(partition_by) and path_exists(spark, path):
+        stored = (spark.read.schema(out.schema).parquet(path)
+                  .join(out.select(*parts).distinct(), parts, "left_semi")
+                  .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti"))
+        ensure_checkpoint_dir(spark)
+        out = out.unionByName(stored.select(*out.columns)).checkpoint(eager=True)
+    out = out.hint("rebalance", *parts)
+    order = [c for c in ("date", *sort_within) if c in out.columns and c not in parts]
+    if order:
+        out = out.sortWithinPartitions(*dict.fromkeys(order))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(*parts)
         .parquet(path))
-    return read_partitioned(df.sparkSession, path, df)
+    return read_partitioned(spark, path, df)
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
