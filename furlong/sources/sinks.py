@@ -25,11 +25,15 @@ def partition_grain(spark: SparkSession) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed table write."""
+    """True when a table folder exists at ``path``.
+
+    Dynamic partition overwrite moves finished folders into place and writes
+    no ``_SUCCESS`` marker, so the folder itself is the sign of a table.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return bool(fs.exists(hpath))
 
 
 def folder_columns(df: DataFrame, partition_by: Sequence[str],
