@@ -8,6 +8,7 @@ runner.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,11 +116,14 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     history = with_labels(latest_results(results_raw))
     if day is not None:
         history = history.filter(F.col("date") < F.lit(day).cast("date"))
+    # History feeds three lookups (jockey names, form, jockey wins); it is
+    # folded from the raw captures once and kept for all three.
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
     resolved = resolve_jockeys(history.withColumn("jockey", F.trim("jockey")), card)
     rated = resolved.join(rating_ranks(ratings), SNAP_KEY, "left")
     ranked = rivals_expr(rank_expr(rated, "odds", race=SNAP_RACE), "odds", race=SNAP_RACE)
     with_form = FORM.form_asof(history.select(*KEY, "finished_int"), ranked, n)
-    featured = _rival_form_snapshot(with_form, n)
+    featured = _rival_form_snapshot(with_form, n).persist(StorageLevel.MEMORY_AND_DISK)
     flags = recent_win_flags(
         jockey_days(history.withColumn("jockey", F.trim("jockey"))),
         featured.select(F.col("jockey_resolved").alias("jockey"), "date"))
