@@ -91,6 +91,27 @@ def history_features(r: DataFrame, n: int = 5) -> DataFrame:
         lambda df: add_jockey_flags(df, labelled))
 
 
+def day_features(past: DataFrame, day_rows: DataFrame, n: int = 5) -> DataFrame:
+    """Point-in-time features of newly arrived result rows (one day's, say)
+    looked up against earlier labelled results ``past``, without recomputing
+    features for the whole history: form is an as-of lookup of the new rows,
+    and jockey flags read the jockeys' earlier days only."""
+    labelled = with_labels(day_rows).select(
+        *KEY, "finished_int", "winner", "jockey", "odds", "horses_race", "going",
+        "title", "distance", "finished", "trainer", "horse_age", "horse_weight", "gap")
+    with_form = FORM.form_asof(past.select(*KEY, "finished_int"), labelled, n)
+    ranked = rivals_expr(ranked_results(with_form))
+    return add_rival_form(ranked, n).transform(lambda df: add_jockey_flags(df, past))
+
+
+def upsert_rows(stored: DataFrame, fresh: DataFrame, key=tuple(KEY)) -> DataFrame:
+    """``stored`` with every row whose key ``fresh`` carries replaced by the
+    fresh row; columns missing on either side are null-filled."""
+    keys = list(key)
+    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(fresh, allowMissingColumns=True)
+
+
 def add_rival_form(ranked: DataFrame, n: int = 5) -> DataFrame:
     """Adds race_i, adv1_i, adv2_i and the form summaries to ranked rows
     holding a ``form`` array."""
@@ -323,3 +344,45 @@ def race_class_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     mk = ex.withColumns(class_flags("text", MARKET_CLASS_TOKENS))
     tt = res.withColumns(class_flags("text", TITLE_CLASS_TOKENS))
     return mk.unionByName(tt)
+
+
+def history_upsert(spark: SparkSession, base_dir: str, day=None,
+                   path: str | None = None) -> DataFrame:
+    """Add one day's results (default: the latest result date) to the
+    history table so the day's rows win on the runner key.
+
+    The day's features are looked up against earlier results only. The
+    stored history (the ``history`` table under the output folder, or
+    ``path``) is the base when present; otherwise it is built from the days
+    before ``day``. Only the day's year folder is rewritten.
+    """
+    from furlong.session import ensure_checkpoint_dir, output_root
+    from furlong.sources.sinks import path_exists, write_partitioned
+    r = load_latest(spark, base_dir)
+    if day is None:
+        day = r.agg(F.max("date")).first()[0]
+    d = F.lit(day).cast("date")
+    past = r.filter(F.col("date") < d)
+    fresh = (day_features(with_labels(past), r.filter(F.col("date") == d))
+             .select(*FEATURE_COLUMNS).withColumn("year", F.year("date")))
+    if path is None and output_root(spark) is not None:
+        path = f"{output_root(spark).rstrip('/')}/history"
+    exists = path is not None and path_exists(spark, path)
+    if exists:
+        stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+    else:
+        stored = (history_features(past).select(*FEATURE_COLUMNS)
+                  .withColumn("year", F.year("date")))
+    year = F.year(d)
+    merged = upsert_rows(stored.filter(F.col("year") == year), fresh)
+    if not exists:
+        merged = stored.filter(F.col("year") != year).unionByName(merged)
+        if path is None:
+            return merged
+    else:
+        # The stored year is read and replaced by the same write, so the
+        # merged rows are checkpointed first.
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+    write_partitioned(merged, path, ["year"], ["date", "time", "city"])
+    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
