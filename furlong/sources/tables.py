@@ -126,3 +126,48 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one captured table from ``base_dir`` with its declared schema."""
     return conform(spark.read.parquet(table_path(base_dir, name)), name)
+
+
+# --------------------------------------------------------------------------
+# stage tables exported as CSV
+
+#: Stage files name the bookmaker price column by its old name.
+LEGACY_NAMES = {"oddschecker": "odds"}
+#: Date texts in stage files: dotted (results stages) or ISO.
+STAGE_DATE_FORMATS = ("yyyy.MM.dd", "yyyy-MM-dd")
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+
+
+def _from_text(name: str, dtype: T.DataType) -> Column:
+    c = F.col(name)
+    if isinstance(dtype, T.DateType):
+        return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("date")
+                            for f in STAGE_DATE_FORMATS])
+    if isinstance(dtype, T.ArrayType):
+        # lists were written as Python list text: ['5/2', '11']
+        return F.from_json(F.regexp_replace(c, "'", '"'), dtype)
+    if isinstance(dtype, T.StringType):
+        return c
+    return c.try_cast(dtype)
+
+
+def read_stage_csv(spark: SparkSession, path: str, name: str,
+                   null_value: str = "") -> DataFrame:
+    """Read a stage table of ``name`` saved as CSV with a header.
+
+    Every column arrives as text and is cast by name to the declared type;
+    legacy column names are renamed, dates may be dotted or ISO, and values
+    that do not parse become null instead of failing the job. ``null_value``
+    is the text of a missing value; with the default, an empty field is
+    missing, and files that must keep empty texts apart from missing ones
+    are written with another marker.
+    """
+    raw = spark.read.options(**CSV_OPTIONS, nullValue=null_value).csv(path)
+    for old, new in LEGACY_NAMES.items():
+        if old in raw.columns and new not in raw.columns:
+            raw = raw.withColumnRenamed(old, new)
+    schema = SCHEMAS[name]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing columns {missing}")
+    return raw.select(*[_from_text(f.name, f.dataType).alias(f.name) for f in schema.fields])
