@@ -28,7 +28,7 @@ def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     from furlong.plans.results import load_latest
-    return load_latest(spark, base_dir)
+    return load_latest(spark, base_dir, ["finished", "horses_race"])
 
 
 def ledger_frame(scores: DataFrame, results: DataFrame) -> DataFrame:

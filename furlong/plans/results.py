@@ -146,8 +146,19 @@ def add_jockey_flags(df: DataFrame, history: DataFrame,
 # --------------------------------------------------------------------------
 # jobs
 
-def load_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_results(read_table(spark, base_dir, "race_results"))
+#: Result columns the price, rank and label steps read.
+PRICED_COLUMNS = ("finished", "odds", "horses_race")
+
+
+def load_latest(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Latest capture per runner key. ``columns`` names the other columns a
+    job needs; the latest-row fold carries whole rows, which the optimiser
+    cannot narrow afterwards, so naming them keeps the scan narrow."""
+    raw = read_table(spark, base_dir, "race_results")
+    if columns is not None:
+        keep = ["result_id", "ingest_seq", *KEY]
+        raw = raw.select(*keep, *[c for c in columns if c not in keep])
+    return latest_results(raw)
 
 
 def favourite_backing_returns(spark: SparkSession, base_dir: str,
@@ -158,7 +169,8 @@ def favourite_backing_returns(spark: SparkSession, base_dir: str,
     summed payoff at ``stake`` (win pays stake x price, a non-runner or a
     missing finish pays 0, anything else loses the stake), to 2 places.
     """
-    fav = ranked_results(load_latest(spark, base_dir)).filter(F.col("started") == 1)
+    latest = load_latest(spark, base_dir, PRICED_COLUMNS)
+    fav = ranked_results(latest).filter(F.col("started") == 1)
     won = P.is_win("finished")
     pay = (F.when(won, F.lit(stake) * F.col("odds"))
            .when(P.is_void("finished"), F.lit(0.0))
@@ -180,7 +192,7 @@ def starting_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 def priced_runners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runners with a usable price, ahead of any ranking: results under the
     1000 sentinel and latest exchange quotes under 999."""
-    res = (with_price(load_latest(spark, base_dir))
+    res = (with_price(load_latest(spark, base_dir, PRICED_COLUMNS))
            .filter(F.col("odds_price") < P.NO_STARTING_PRICE)
            .select(F.lit("results").alias("source"),
                    F.lit(None).cast("string").alias("snapshot"),
@@ -195,18 +207,19 @@ def priced_runners(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def market_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced runners ranked by starting price, with the priced field size."""
-    return ranked_results(load_latest(spark, base_dir)).select(
+    return ranked_results(load_latest(spark, base_dir, PRICED_COLUMNS)).select(
         *KEY, "odds", "started", "horses_race")
 
 
 def outcome_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric finish and winner flag of each result."""
-    return with_labels(load_latest(spark, base_dir)).select(*KEY, "finished_int", "winner")
+    latest = load_latest(spark, base_dir, PRICED_COLUMNS)
+    return with_labels(latest).select(*KEY, "finished_int", "winner")
 
 
 def bet_payoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each result paid out at stakes 2, 4 and 8 at its starting price + 1."""
-    r = with_price(load_latest(spark, base_dir))
+    r = with_price(load_latest(spark, base_dir, PRICED_COLUMNS))
     back = F.col("odds_price") + 1
     return r.select(*KEY, *[P.payoff(s, back, "finished").alias(f"result_{name}")
                             for name, s in P.STAKES.items()])
@@ -214,7 +227,7 @@ def bet_payoff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_favourites(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best-ranked runners of each race."""
-    return (ranked_results(load_latest(spark, base_dir))
+    return (ranked_results(load_latest(spark, base_dir, PRICED_COLUMNS))
             .filter(F.col("started") <= k).select(*KEY, "odds", "started"))
 
 
@@ -230,7 +243,7 @@ def results_ingest(spark: SparkSession, base_dir: str, path: str | None = None)
 
 def top_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each runner's two best-ranked rivals and their prices."""
-    return rivals_expr(ranked_results(load_latest(spark, base_dir))).select(
+    return rivals_expr(ranked_results(load_latest(spark, base_dir, PRICED_COLUMNS))).select(
         *KEY, "started", "adv1", "adv1_odd", "adv2", "adv2_odd")
 
 
