@@ -35,8 +35,15 @@ SNAP_RACE = ["snapshot", "date", "time", "city"]
 # --------------------------------------------------------------------------
 # building blocks
 
-def latest_exchange(raw: DataFrame) -> DataFrame:
-    """Latest exchange row per snapshot and runner key (clean horse)."""
+def latest_exchange(raw: DataFrame, columns=None) -> DataFrame:
+    """Latest exchange row per snapshot and runner key (clean horse).
+
+    ``columns`` names the other columns the caller reads, so the scan stays
+    narrow (the fold carries whole rows, which cannot be pruned later).
+    """
+    if columns is not None:
+        keep = [*SNAP_KEY, "ingest_seq", "quote_id"]
+        raw = raw.select(*keep, *[c for c in columns if c not in keep])
     return latest_by(raw.withColumn("horse", clean_horse("horse")), SNAP_KEY,
                      ["ingest_seq", "quote_id"])
 
@@ -232,7 +239,8 @@ def imminent_races(spark: SparkSession, base_dir: str, as_of=None,
 
 def latest_per_runner(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest exchange quote per snapshot and runner."""
-    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"))
+    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"),
+                         ["row_pos", "jockey", "betfair_back", "betfair_lay"])
     return ex.select(*SNAP_KEY, "quote_id", "ingest_seq", "row_pos", "jockey",
                      "betfair_back", "betfair_lay")
 
@@ -283,7 +291,8 @@ def active_field_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookmaker quote lists attached to exchange runners by snapshot and key."""
     bk, ex = _quotes(spark, base_dir)
-    joined = market_join_frame(latest_exchange(ex), latest_bookmaker(bk))
+    joined = market_join_frame(latest_exchange(ex, ["jockey", "betfair_back", "betfair_lay"]),
+                               latest_bookmaker(bk))
     return joined.select(*SNAP_KEY, "jockey", "betfair_back", "betfair_lay",
                          "odd_list", "matched")
 
@@ -293,13 +302,13 @@ def market_join_clock_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     matched unshifted."""
     bk, ex = _quotes(spark, base_dir)
     bk = bk.filter(F.size("cells") > 0)
-    joined = clock_fallback_join(latest_exchange(ex), latest_bookmaker(bk))
+    joined = clock_fallback_join(latest_exchange(ex, []), latest_bookmaker(bk))
     return joined.select(*SNAP_KEY, "shifted", "matched")
 
 
 def rating_rank_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each exchange runner's place in its race's latest rating list."""
-    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"))
+    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"), [])
     ranks = rating_ranks(read_table(spark, base_dir, "exchange_ratings"))
     return ex.select(*SNAP_KEY).join(ranks, SNAP_KEY, "left")
 
@@ -307,14 +316,15 @@ def rating_rank_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def jockey_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Abbreviated exchange jockeys replaced by the horse's matching past jockey."""
     from furlong.plans.results import load_latest
-    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"))
-    hist = load_latest(spark, base_dir).withColumn("jockey", F.trim("jockey"))
+    ex = latest_exchange(read_table(spark, base_dir, "exchange_quotes"), ["jockey"])
+    hist = (load_latest(spark, base_dir, ["jockey"])
+            .withColumn("jockey", F.trim("jockey")))
     out = resolve_jockeys(hist, ex.select(*SNAP_KEY, "jockey"))
     return out.select(*SNAP_KEY, "jockey_resolved")
 
 
 def live_card(ex_raw: DataFrame) -> DataFrame:
-    return latest_exchange(ex_raw.filter(F.col("snapshot") == "live"))
+    return latest_exchange(ex_raw.filter(F.col("snapshot") == "live"), ["betfair_back"])
 
 
 def post_race_frame(ex_raw: DataFrame, results_raw: DataFrame) -> DataFrame:

@@ -198,7 +198,7 @@ def priced_runners(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.lit(None).cast("string").alias("snapshot"),
                    *KEY, F.col("odds_price").alias("price")))
     from furlong.plans.markets import latest_exchange
-    ex = (latest_exchange(read_table(spark, base_dir, "exchange_quotes"))
+    ex = (latest_exchange(read_table(spark, base_dir, "exchange_quotes"), ["betfair_back"])
           .filter(F.col("betfair_back") < P.NO_EXCHANGE_PRICE)
           .select(F.lit("exchange").alias("source"), "snapshot", *KEY,
                   F.col("betfair_back").alias("price")))
