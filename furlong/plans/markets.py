@@ -50,7 +50,8 @@ def latest_exchange(raw: DataFrame, columns=None) -> DataFrame:
 
 def latest_bookmaker(raw: DataFrame) -> DataFrame:
     """Latest bookmaker row per snapshot and runner key, with ``odd_list``."""
-    latest = latest_by(raw.withColumn("horse", clean_horse("horse")), SNAP_KEY,
+    narrow = raw.select(*SNAP_KEY, "ingest_seq", "quote_id", "cells")
+    latest = latest_by(narrow.withColumn("horse", clean_horse("horse")), SNAP_KEY,
                        ["ingest_seq", "quote_id"])
     return latest.withColumn("odd_list", P.parse_cells("cells"))
 
@@ -113,7 +114,8 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
         ex_raw = ex_raw.filter(F.col("date") == d)
         bk_raw = bk_raw.filter(F.col("date") == d)
         ratings = ratings.filter(F.col("date") == d)
-    ex = latest_exchange(ex_raw)
+    ex = latest_exchange(ex_raw, ["jockey", "going", "market_name", "betfair_back",
+                                  "betfair_lay"])
     bk = latest_bookmaker(bk_raw)
     joined = clock_fallback_join(ex, bk)
     card = (joined.withColumn("going", normalise_going("going"))
