@@ -100,13 +100,18 @@ def rating_ranks(ratings: DataFrame) -> DataFrame:
 
 
 def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
-                   results_raw: DataFrame, day=None, n: int = 5) -> DataFrame:
+                   results_raw: DataFrame, day=None, n: int = 5,
+                   cached: list | None = None) -> DataFrame:
     """Pre-race feature table for the cards of ``day`` (all days when None).
 
     Clock-fallback market join, normal going, priced exchange runners only,
     the 11th bookmaker quote as ``odds``, resolved jockeys, rating place,
     ranks and rivals, and form and jockey flags as of the race date from
     history. History rows of the same date or later never count.
+
+    Two shared branches are persisted; when ``cached`` is a list they are
+    appended to it, so a caller that materialises the result (a write, a
+    micro-batch) can release them afterwards.
     """
     from furlong.plans.results import add_rival_form, latest_results, with_labels
     if day is not None:
@@ -128,11 +133,15 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     # History feeds three lookups (jockey names, form, jockey wins); it is
     # folded from the raw captures once and kept for all three.
     history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(history)
     resolved = resolve_jockeys(history.withColumn("jockey", F.trim("jockey")), card)
     rated = resolved.join(rating_ranks(ratings), SNAP_KEY, "left")
     ranked = rivals_expr(rank_expr(rated, "odds", race=SNAP_RACE), "odds", race=SNAP_RACE)
     with_form = FORM.form_asof(history.select(*KEY, "finished_int"), ranked, n)
     featured = _rival_form_snapshot(with_form, n).persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(featured)
     flags = recent_win_flags(
         jockey_days(history.withColumn("jockey", F.trim("jockey"))),
         featured.select(F.col("jockey_resolved").alias("jockey"), "date"))
@@ -366,18 +375,24 @@ def archive_append(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
             .select(*KEY, "started", "finished", "betfair_back"))
 
 
-def pre_race_features(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
+def pre_race_features(spark: SparkSession, base_dir: str, day=None,
+                      cached: list | None = None) -> DataFrame:
     """Pre-race feature table for the cards of ``day`` (every day by default)."""
     frame = pre_race_frame(read_table(spark, base_dir, "exchange_quotes"),
                            read_table(spark, base_dir, "bookmaker_quotes"),
                            read_table(spark, base_dir, "exchange_ratings"),
-                           read_table(spark, base_dir, "race_results"), day)
+                           read_table(spark, base_dir, "race_results"), day, cached=cached)
     return frame.select(*PRE_RACE_COLUMNS)
 
 
 def pre_race_build(spark: SparkSession, base_dir: str, day=None,
                    path: str | None = None) -> DataFrame:
     """Pre-race features written by date and snapshot."""
-    feats = pre_race_features(spark, base_dir, day)
-    return write_or_pass(spark, feats, "pre_race", ["date", "snapshot"],
-                         ["time", "city", "started"], path)
+    cached: list = []
+    feats = pre_race_features(spark, base_dir, day, cached)
+    out = write_or_pass(spark, feats, "pre_race", ["date", "snapshot"],
+                        ["time", "city", "started"], path)
+    if out is not feats:
+        for frame in cached:
+            frame.unpersist()
+    return out
