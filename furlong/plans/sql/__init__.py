@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB statements (SQL files) of what some jobs return.
 
 Each ``<job>.sql`` file reads the captured tables as views named after them
 and is used by the tests to check the Spark job row for row.
