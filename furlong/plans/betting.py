@@ -31,6 +31,20 @@ def _results(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_latest(spark, base_dir, ["finished", "horses_race"])
 
 
+def partitioned_sink(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The predictions store: the latest score of each model, snapshot and
+    runner (failed scores dropped), written by model, snapshot and date.
+
+    Dynamic partition overwrite replaces only the (model, snapshot, date)
+    values the rows carry, so rescoring one day, or rerunning, leaves every
+    other day, snapshot and model as stored. Returns the stored rows.
+    """
+    rows = _scores(spark, base_dir).select(
+        *B.SCORE_KEY, "score_id", "scored_at", "betfair_back", "win_chance", "loose_chance")
+    return write_or_pass(spark, rows, "predictions_store", ["model", "snapshot", "date"],
+                         ["time", "city", "horse"], path)
+
+
 def ledger_frame(scores: DataFrame, results: DataFrame) -> DataFrame:
     """Selected bets settled, with running profit and take-profit mark."""
     bets = B.select_bets(scores)
