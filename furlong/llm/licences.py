@@ -68,8 +68,7 @@ def licence_notices(text: Column, least: float = 0.8) -> Column:
     on count, each with its best template (the later name on a tie). Sizes rule
     most comparisons out: parts over twice as long as any template are skipped,
     and a template is only compared where the numbers of pairs allow that
-    coefficient. Each licence
-    is listed once for each different coefficient, best first. Null, empty and
+    coefficient. Each licence is listed once, with its best coefficient, best first. Null, empty and
     unlicensed texts give an empty array.
     """
     templates = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in t.items()]) for t in TEMPLATES])
@@ -90,7 +89,9 @@ def licence_notices(text: Column, least: float = 0.8) -> Column:
             t["licence"].alias("licence"))))
 
     matches = F.filter(F.transform(pairs, best), lambda m: m["dice"] >= least)
-    return F.sort_array(F.array_distinct(matches), asc=False)
+    none = F.filter(matches, lambda m: F.lit(False))
+    return F.aggregate(F.sort_array(matches, asc=False), none, lambda kept, m: F.when(
+        F.exists(kept, lambda k: k["licence"] == m["licence"]), kept).otherwise(F.concat(kept, F.array(m))))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

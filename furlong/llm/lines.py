@@ -79,11 +79,16 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @F.arrow_udf(DoubleType())
 def shingle_similarity(first: pa.Array, second: pa.Array) -> pa.Array:
     """Exact Jaccard similarity of the character shingles of line pairs."""
-    out = []
-    for a, b in zip(first, second):
-        a, b = a.as_py(), b.as_py()
-        x, y = ({t[i:i + SHINGLE] for i in range(len(t) - SHINGLE + 1)} for t in (a, b))
-        out.append(len(x & y) / len(x | y))
+    def shingles(text: str) -> set[str]:
+        return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
+
+    out, before, x = [], None, set()
+    for a, b in zip(first.to_pylist(), second.to_pylist()):
+        if a != before:  # pairs come sorted by their first line
+            before, x = a, shingles(a)
+        y = shingles(b)
+        both = len(x & y)
+        out.append(both / (len(x) + len(y) - both))
     return pa.array(out, pa.float64())
 
 

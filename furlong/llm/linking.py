@@ -19,13 +19,15 @@ def similar_groups(members: DataFrame, texts: DataFrame,
     ``texts`` has ``id`` and ``text``. Returns ``id, component`` for the items
     in groups of two or more, the component being the smallest id.
 
-    First each item is compared with the smallest id of its buckets, which joins
-    most groups in as many comparisons as they have items. Then items that
+    First each item is compared with one item of each of its buckets, chosen by a
+    hash so that a large group has many of them. That joins nearly all groups in a
+    fixed number of comparisons for each item. Then items that
     still stand apart within a bucket are compared with its other groups, so no
     link between two groups is lost and pairs inside a group are never formed.
     """
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")) \
-        .where("a < last").select("bucket", "a")
+    leaders = members.groupBy("bucket").agg(
+        F.min_by("id", F.xxhash64("id", "bucket")).alias("a"), F.min("id").alias("first"),
+        F.max("id").alias("last")).where("first < last").select("bucket", "a")
     shared, _ = stage(members.join(leaders, "bucket").select("bucket", "a", F.col("id").alias("b")), "buckets")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def similar_groups(members: DataFrame, texts: DataFrame,
         return (with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .where(similarity(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
 
-    links, _ = stage(linked(shared.where("a < b").select("a", "b").distinct()), "links")
+    links, _ = stage(linked(shared.where("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "links")
     groups, _ = stage(connected_components(links), "groups")
     placed = (shared.join(groups, shared.b == groups.id, "left")
               .select("bucket", "a", "b", F.coalesce("component", "b").alias("of")))

@@ -248,13 +248,15 @@ def telling_words(toxic: pa.Array, clean: pa.Array) -> tuple[list[str], list[str
     happen to stand beside an insult are thus left out.
     """
     toxic, clean = _without_copies(toxic), _without_copies(clean)
+    if not len(toxic) or not len(clean):
+        return [], []
     rows, codes, words = plain_words(toxic)
     names, count = words.to_pylist(), _texts_with(rows, codes, len(words))
     clean_rows, clean_codes, clean_words = plain_words(clean)
     clean_count = dict(zip(clean_words.to_pylist(), _texts_with(
         clean_rows, clean_codes, len(clean_words)).tolist()))
-    ratio = 20 * len(toxic) / max(1, len(clean))
-    chance = np.log(max(2, len(words))) / np.log1p(len(clean) / max(1, len(toxic)))
+    ratio = 20 * len(toxic) / len(clean)
+    chance = np.log(max(2, len(words))) / np.log1p(len(clean) / len(toxic))
     candidates = [i for i in np.argsort(-count, kind="stable")
                   if len(names[i]) > 2 and count[i] >= max(2, chance) and count[i] >= ratio * clean_count.get(names[i], 0)][:2000]
     place = np.full(len(names), -1)
