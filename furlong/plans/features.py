@@ -39,7 +39,7 @@ def card_form(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.withColumns({
         "weekday": F.weekday("date").cast("int"),
         "race_distance": F.element_at(words, 1),
-        "race_kind": F.array_join(F.slice(words, 2, 64), " "),
+        "race_kind": F.array_join(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), " "),
         "distance_int": distance_yards(F.element_at(words, 1)),
     })
 

@@ -104,9 +104,9 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
                    cached: list | None = None) -> DataFrame:
     """Pre-race feature table for the cards of ``day`` (all days when None).
 
-    Clock-fallback market join, normal going, priced exchange runners only,
-    the 11th bookmaker quote as ``odds``, resolved jockeys, rating place,
-    ranks and rivals, and form and jockey flags as of the race date from
+    Rating places on the exchange clock, clock-fallback market join, normal
+    going, runners priced by both sources only, the 11th bookmaker quote (else
+    the mean quote) as ``odds``, resolved jockeys, ranks and rivals, and form and jockey flags as of the race date from
     history. History rows of the same date or later never count.
 
     Two shared branches are persisted; when ``cached`` is a list they are
@@ -121,11 +121,15 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
         ratings = ratings.filter(F.col("date") == d)
     ex = latest_exchange(ex_raw, ["jockey", "going", "market_name", "betfair_back",
                                   "betfair_lay"])
+    # Rating lists carry the exchange clock, so they join before it is shifted.
+    ex = ex.join(rating_ranks(ratings), SNAP_KEY, "left")
     bk = latest_bookmaker(bk_raw)
     joined = clock_fallback_join(ex, bk)
     card = (joined.withColumn("going", normalise_going("going"))
             .filter(F.col("betfair_back") < P.NO_EXCHANGE_PRICE)
-            .withColumn("odds", P.nth_quote("odd_list", 11))
+            .withColumn("odds", F.coalesce(F.try_element_at("odd_list", F.lit(11)),
+                                           P.mean_quote("odd_list")))
+            .filter(F.col("odds") > 0)
             .withColumnRenamed("market_name", "race_type"))
     history = with_labels(latest_results(results_raw))
     if day is not None:
@@ -136,8 +140,7 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     if cached is not None:
         cached.append(history)
     resolved = resolve_jockeys(history.withColumn("jockey", F.trim("jockey")), card)
-    rated = resolved.join(rating_ranks(ratings), SNAP_KEY, "left")
-    ranked = rivals_expr(rank_expr(rated, "odds", race=SNAP_RACE), "odds", race=SNAP_RACE)
+    ranked = rivals_expr(rank_expr(resolved, "odds", race=SNAP_RACE), "odds", race=SNAP_RACE)
     with_form = FORM.form_asof(history.select(*KEY, "finished_int"), ranked, n)
     featured = _rival_form_snapshot(with_form, n).persist(StorageLevel.MEMORY_AND_DISK)
     if cached is not None:
@@ -285,9 +288,9 @@ def quote_capture_ingest(spark: SparkSession, base_dir: str,
     bk, ex = _quotes(spark, base_dir)
     b, x = quote_frames(bk, ex)
     parts = ["date", "snapshot"]
-    out_b = write_or_pass(spark, b, "quotes_bookmaker", parts, ["time", "city"],
+    out_b = write_or_pass(spark, base_dir, b, "quotes_bookmaker", parts, ["time", "city"],
                           None if path is None else f"{path}/bookmaker")
-    out_x = write_or_pass(spark, x, "quotes_exchange", parts, ["time", "city"],
+    out_x = write_or_pass(spark, base_dir, x, "quotes_exchange", parts, ["time", "city"],
                           None if path is None else f"{path}/exchange")
     return out_b.unionByName(out_x)
 
@@ -390,7 +393,7 @@ def pre_race_build(spark: SparkSession, base_dir: str, day=None,
     """Pre-race features written by date and snapshot."""
     cached: list = []
     feats = pre_race_features(spark, base_dir, day, cached)
-    out = write_or_pass(spark, feats, "pre_race", ["date", "snapshot"],
+    out = write_or_pass(spark, base_dir, feats, "pre_race", ["date", "snapshot"],
                         ["time", "city", "started"], path)
     if out is not feats:
         for frame in cached:

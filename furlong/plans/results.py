@@ -238,7 +238,7 @@ def results_ingest(spark: SparkSession, base_dir: str, path: str | None = None)
     rerunning replaces the same date partitions with the same rows.
     """
     typed = typed_results(load_latest(spark, base_dir))
-    return write_or_pass(spark, typed, "results", ["date"], ["time", "city", "horse"], path)
+    return write_or_pass(spark, base_dir, typed, "results", ["date"], ["time", "city", "horse"], path)
 
 
 def top_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def history_build(spark: SparkSession, base_dir: str, path: str | None = None) -
     year (about 2,400 race days would otherwise mean thousands of tiny
     folders). Rerunning replaces the same years with the same rows."""
     feats = result_features(spark, base_dir).withColumn("year", F.year("date"))
-    return write_or_pass(spark, feats, "history", ["year"], ["date", "time", "city"], path)
+    return write_or_pass(spark, base_dir, feats, "history", ["year"], ["date", "time", "city"], path)
 
 
 def impute_defaults(spark: SparkSession, base_dir: str, default: int = 99) -> DataFrame:
@@ -369,8 +369,8 @@ def history_upsert(spark: SparkSession, base_dir: str, day=None,
     ``path``) is the base when present; otherwise it is built from the days
     before ``day``. Only the day's year folder is rewritten.
     """
-    from furlong.session import ensure_checkpoint_dir, output_root
-    from furlong.sources.sinks import path_exists, write_partitioned
+    from furlong.session import ensure_checkpoint_dir
+    from furlong.sources.sinks import path_exists, table_folder, write_partitioned
     r = load_latest(spark, base_dir)
     if day is None:
         day = r.agg(F.max("date")).first()[0]
@@ -378,8 +378,7 @@ def history_upsert(spark: SparkSession, base_dir: str, day=None,
     past = r.filter(F.col("date") < d)
     fresh = (day_features(with_labels(past), r.filter(F.col("date") == d))
              .select(*FEATURE_COLUMNS).withColumn("year", F.year("date")))
-    if path is None and output_root(spark) is not None:
-        path = f"{output_root(spark).rstrip('/')}/history"
+    path = path or table_folder(spark, base_dir, "history")
     exists = path is not None and path_exists(spark, path)
     if exists:
         stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)

@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.session import ensure_checkpoint_dir, output_root
-
-#: Session setting: folder grain of tables partitioned by ``date``. "month"
-#: (default) folds a month of race days into one folder; "day" gives each
-#: date its own folder, for deployments where a single day is large.
-GRAIN_CONF = "furlong.partition.grain"
-#: Folder column used in place of ``date`` at month grain.
-MONTH_COLUMN = "month"
-
-
-def partition_grain(spark: SparkSession) -> str:
-    value = (spark.conf.get(GRAIN_CONF, None) or "month").lower()
-    if value not in ("day", "month"):
-        raise ValueError(f"{GRAIN_CONF} must be 'day' or 'month', not {value!r}")
-    return value
+from furlong.session import output_root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,47 +23,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def folder_columns(df: DataFrame, partition_by: Sequence[str],
-                   grain: str) -> tuple[DataFrame, list[str]]:
-    """``df`` with the folder columns it is written under: ``date`` becomes
-    the first day of its month at month grain."""
-    parts = list(partition_by)
-    if grain == "month" and "date" in parts:
-        df = df.withColumn(MONTH_COLUMN, F.trunc("date", "month"))
-        parts = [MONTH_COLUMN if c == "date" else c for c in parts]
-    return df, parts
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                      sort_within: Sequence[str] = (), grain: str | None = None) -> DataFrame:
+                      sort_within: Sequence[str] = ()) -> DataFrame:
     """Replace only the ``partition_by`` values of ``path`` that ``df`` holds.
 
     Dynamic partition overwrite makes a rerun with the same input idempotent
-    and leaves other values alone. At month grain a folder holds many days:
-    the stored rows of the touched months whose days ``df`` does not carry
-    are merged back in (checkpointed first, so the write never reads the
-    folders it replaces). Rows are spread with a rebalance hint, so adaptive
-    execution splits a large folder over several tasks and packs small ones
-    together. Returns the written rows read back in ``df``'s shape.
+    and leaves other values alone. Rows are spread with a rebalance hint, so
+    adaptive execution splits a large folder over several tasks and packs
+    small ones together. Returns the table read back in ``df``'s shape.
     """
-    spark = df.sparkSession
-    grain = grain or partition_grain(spark)
-    out, parts = folder_columns(df, partition_by, grain)
-    if parts != list(partition_by) and path_exists(spark, path):
-        stored = (spark.read.schema(out.schema).parquet(path)
-                  .join(out.select(*parts).distinct(), parts, "left_semi")
-                  .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti"))
-        ensure_checkpoint_dir(spark)
-        out = out.unionByName(stored.select(*out.columns)).checkpoint(eager=True)
-    out = out.hint("rebalance", *parts)
-    order = [c for c in ("date", *sort_within) if c in out.columns and c not in parts]
+    out = df.hint("rebalance", *partition_by)
+    order = [c for c in sort_within if c in out.columns and c not in partition_by]
     if order:
         out = out.sortWithinPartitions(*dict.fromkeys(order))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .partitionBy(*partition_by)
         .parquet(path))
-    return read_partitioned(spark, path, df)
+    return read_partitioned(df.sparkSession, path, df)
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -84,17 +48,27 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_or_pass(spark: SparkSession, df: DataFrame, table: str,
+def source_tag(source: str) -> str:
+    """Short name of an input folder, which keeps its tables apart from others."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+
+
+def table_folder(spark: SparkSession, base_dir: str, table: str) -> str | None:
+    """Default folder of a table made from ``base_dir``; None without an output folder."""
+    root = output_root(spark)
+    return f"{root.rstrip('/')}/{table}-{source_tag(base_dir)}" if root else None
+
+
+def write_or_pass(spark: SparkSession, base_dir: str, df: DataFrame, table: str,
                   partition_by: Sequence[str], sort_within: Sequence[str] = (),
                   path: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``table`` under the configured output folder and
-    return the stored rows; without a configured folder return ``df``."""
-    if path is None:
-        root = output_root(spark)
-        if root is None:
-            return df
-        path = f"{root.rstrip('/')}/{table}"
-    return write_partitioned(df, path, partition_by, sort_within)
+    """Write ``df``, made from the tables in ``base_dir``, as ``table`` and return
+    the stored rows; without a configured output folder return ``df``.
+
+    Tables made from other inputs have folders of their own, so a job never
+    returns their rows."""
+    path = path or table_folder(spark, base_dir, table)
+    return df if path is None else write_partitioned(df, path, partition_by, sort_within)
 
 
 def trailing_days(df: DataFrame, end_date, days: int = 90,
