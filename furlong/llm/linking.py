@@ -11,8 +11,16 @@ from furlong.llm.components import connected_components
 from furlong.llm.staging import stage
 
 
+def _across_groups(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair of an item that stands apart and an item of another group."""
+    return (apart.join(others.select("bucket", F.col("id").alias("other"), F.col("of").alias("other_of")), "bucket")
+            .where("of != other_of")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+
+
 def similar_groups(members: DataFrame, texts: DataFrame,
-                   similarity: Callable[[Column, Column], Column], least: float) -> DataFrame:
+                   similarity: Callable[[Column, Column], Column], least: float,
+                   across: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] = _across_groups) -> DataFrame:
     """Connected groups of items whose texts are at least ``least`` similar.
 
     ``members`` has ``bucket`` and ``id``, one row for each bucket of an item;
@@ -24,6 +32,11 @@ def similar_groups(members: DataFrame, texts: DataFrame,
     fixed number of comparisons for each item. Then items that
     still stand apart within a bucket are compared with its other groups, so no
     link between two groups is lost and pairs inside a group are never formed.
+
+    ``across`` proposes those last comparisons. It gets the items that stand
+    apart and the others of their buckets (``bucket, id, of``: the group so far)
+    and the texts, and returns pairs ``a, b`` that join any two groups which a
+    link joins. By default it names every pair.
     """
     leaders = members.groupBy("bucket").agg(
         F.min_by("id", F.xxhash64("id", "bucket")).alias("a"), F.min("id").alias("first"),
@@ -42,12 +55,12 @@ def similar_groups(members: DataFrame, texts: DataFrame,
     placed = (shared.join(groups, shared.b == groups.id, "left")
               .select("bucket", "a", "b", F.coalesce("component", "b").alias("of")))
     home = placed.where("a = b").select("bucket", F.col("of").alias("home"))
-    apart = placed.join(home, "bucket").where("of != home").drop("home")
-    others = placed.select("bucket", F.col("b").alias("other"), F.col("of").alias("other_of"))
-    # The leader itself was compared already; two strays meet once.
-    across = (apart.join(others, "bucket").where("of != other_of and other != a")
-              .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct())
-    more, _ = stage(linked(across), "links")
+    # The leader was compared with all others already.
+    others = placed.where("a != b").select("bucket", F.col("b").alias("id"), "of")
+    mixed = others.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
+    others, _ = stage(others.join(mixed.select("bucket"), "bucket").join(home, "bucket"), "others")
+    pairs = across(others.where("of != home").drop("home"), others.drop("home"), texts)
+    more, _ = stage(linked(pairs.distinct()), "links")
     if more.isEmpty():
         return groups
     return connected_components(links.union(more))
