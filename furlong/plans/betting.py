@@ -15,7 +15,7 @@ from furlong.functions.calendar import race_start
 from furlong.functions.prices import floor_cents, is_win, round_half_even
 from furlong.functions.text import capitalise_first, digits_int
 from furlong.operators import betting as B
-from furlong.sources.sinks import trailing_days, write_or_pass
+from furlong.sources.sinks import trailing_days, write_table
 from furlong.sources.tables import read_table
 
 SCORE_KEY = list(B.SCORE_KEY)
@@ -41,7 +41,7 @@ def partitioned_sink(spark: SparkSession, base_dir: str, path: str | None = None
     """
     rows = _scores(spark, base_dir).select(
         *B.SCORE_KEY, "score_id", "scored_at", "betfair_back", "win_chance", "loose_chance")
-    return write_or_pass(spark, base_dir, rows, "predictions_store", ["model", "snapshot", "date"],
+    return write_table(spark, base_dir, rows, "predictions_store", ["model", "snapshot", "date"],
                          ["time", "city", "horse"], path)
 
 
@@ -92,7 +92,7 @@ def settle_ledger(spark: SparkSession, base_dir: str, path: str | None = None) -
     Only the settled dates are replaced, so a rerun is idempotent.
     """
     led = ledger_frame(_scores(spark, base_dir), _results(spark, base_dir))
-    return write_or_pass(spark, base_dir, led.select(*LEDGER_COLUMNS), "ledger",
+    return write_table(spark, base_dir, led.select(*LEDGER_COLUMNS), "ledger",
                          ["model", "snapshot", "date"], ["time", "city", "horse"], path)
 
 
@@ -134,7 +134,7 @@ def returns_report(spark: SparkSession, base_dir: str, day=None, days: int = 90,
     and snapshot. The indices depend on the run date, so a rerun replaces
     the whole (model, snapshot) partition it touches."""
     d = _day(spark, base_dir, day)
-    return write_or_pass(spark, base_dir, returns_frame(spark, base_dir, d, days), "daily_returns",
+    return write_table(spark, base_dir, returns_frame(spark, base_dir, d, days), "daily_returns",
                          ["model", "snapshot"], ["date"], path)
 
 

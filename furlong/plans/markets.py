@@ -24,7 +24,7 @@ from furlong.operators.ranking import active_field_size as field_expr
 from furlong.operators.ranking import listing_rank as listing_expr
 from furlong.operators.ranking import market_rank as rank_expr
 from furlong.operators.ranking import top_rivals as rivals_expr
-from furlong.sources.sinks import write_or_pass
+from furlong.sources.sinks import write_table
 from furlong.sources.tables import read_table
 
 KEY = ["date", "time", "city", "horse"]
@@ -288,9 +288,9 @@ def quote_capture_ingest(spark: SparkSession, base_dir: str,
     bk, ex = _quotes(spark, base_dir)
     b, x = quote_frames(bk, ex)
     parts = ["date", "snapshot"]
-    out_b = write_or_pass(spark, base_dir, b, "quotes_bookmaker", parts, ["time", "city"],
+    out_b = write_table(spark, base_dir, b, "quotes_bookmaker", parts, ["time", "city"],
                           None if path is None else f"{path}/bookmaker")
-    out_x = write_or_pass(spark, base_dir, x, "quotes_exchange", parts, ["time", "city"],
+    out_x = write_table(spark, base_dir, x, "quotes_exchange", parts, ["time", "city"],
                           None if path is None else f"{path}/exchange")
     return out_b.unionByName(out_x)
 
@@ -393,7 +393,7 @@ def pre_race_build(spark: SparkSession, base_dir: str, day=None,
     """Pre-race features written by date and snapshot."""
     cached: list = []
     feats = pre_race_features(spark, base_dir, day, cached)
-    out = write_or_pass(spark, base_dir, feats, "pre_race", ["date", "snapshot"],
+    out = write_table(spark, base_dir, feats, "pre_race", ["date", "snapshot"],
                         ["time", "city", "started"], path)
     if out is not feats:
         for frame in cached:

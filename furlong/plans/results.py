@@ -18,7 +18,7 @@ from furlong.operators import form as FORM
 from furlong.operators.jockeys import jockey_days, recent_win_flags
 from furlong.operators.latest import latest_by
 from furlong.operators.ranking import RACE, market_rank as rank_expr, rival_pick, top_rivals as rivals_expr
-from furlong.sources.sinks import write_or_pass
+from furlong.sources.sinks import write_table
 from furlong.sources.tables import read_table
 
 KEY = ["date", "time", "city", "horse"]
@@ -238,7 +238,7 @@ def results_ingest(spark: SparkSession, base_dir: str, path: str | None = None)
     rerunning replaces the same date partitions with the same rows.
     """
     typed = typed_results(load_latest(spark, base_dir))
-    return write_or_pass(spark, base_dir, typed, "results", ["date"], ["time", "city", "horse"], path)
+    return write_table(spark, base_dir, typed, "results", ["date"], ["time", "city", "horse"], path)
 
 
 def top_rivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def history_build(spark: SparkSession, base_dir: str, path: str | None = None) -
     year (about 2,400 race days would otherwise mean thousands of tiny
     folders). Rerunning replaces the same years with the same rows."""
     feats = result_features(spark, base_dir).withColumn("year", F.year("date"))
-    return write_or_pass(spark, base_dir, feats, "history", ["year"], ["date", "time", "city"], path)
+    return write_table(spark, base_dir, feats, "history", ["year"], ["date", "time", "city"], path)
 
 
 def impute_defaults(spark: SparkSession, base_dir: str, default: int = 99) -> DataFrame:
@@ -379,7 +379,7 @@ def history_upsert(spark: SparkSession, base_dir: str, day=None,
     fresh = (day_features(with_labels(past), r.filter(F.col("date") == d))
              .select(*FEATURE_COLUMNS).withColumn("year", F.year("date")))
     path = path or table_folder(spark, base_dir, "history")
-    exists = path is not None and path_exists(spark, path)
+    exists = path_exists(spark, path)
     if exists:
         stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
     else:
@@ -389,8 +389,6 @@ def history_upsert(spark: SparkSession, base_dir: str, day=None,
     merged = upsert_rows(stored.filter(F.col("year") == year), fresh)
     if not exists:
         merged = stored.filter(F.col("year") != year).unionByName(merged)
-        if path is None:
-            return merged
     else:
         # The stored year is read and replaced by the same write, so the
         # merged rows are checkpointed first.

@@ -93,12 +93,12 @@ def require_output_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/furlong-tables"
 
 
-def model_root(spark: SparkSession) -> str | None:
+def model_root(spark: SparkSession) -> str:
+    """Folder for saved pipelines."""
     configured = _conf(spark, MODEL_DIR_CONF)
     if configured:
         return configured
-    root = output_root(spark)
-    return root.rstrip("/") + "/models" if root else None
+    return require_output_root(spark).rstrip("/") + "/models"
 
 
 def fresh_subdir(root: str, prefix: str) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.session import output_root
+from furlong.session import require_output_root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,22 +53,20 @@ def source_tag(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
 
 
-def table_folder(spark: SparkSession, base_dir: str, table: str) -> str | None:
-    """Default folder of a table made from ``base_dir``; None without an output folder."""
-    root = output_root(spark)
-    return f"{root.rstrip('/')}/{table}-{source_tag(base_dir)}" if root else None
+def table_folder(spark: SparkSession, base_dir: str, table: str) -> str:
+    """Default folder of a table made from ``base_dir``."""
+    return f"{require_output_root(spark).rstrip('/')}/{table}-{source_tag(base_dir)}"
 
 
-def write_or_pass(spark: SparkSession, base_dir: str, df: DataFrame, table: str,
-                  partition_by: Sequence[str], sort_within: Sequence[str] = (),
-                  path: str | None = None) -> DataFrame:
+def write_table(spark: SparkSession, base_dir: str, df: DataFrame, table: str,
+                partition_by: Sequence[str], sort_within: Sequence[str] = (),
+                path: str | None = None) -> DataFrame:
     """Write ``df``, made from the tables in ``base_dir``, as ``table`` and return
-    the stored rows; without a configured output folder return ``df``.
+    the stored rows.
 
     Tables made from other inputs have folders of their own, so a job never
     returns their rows."""
-    path = path or table_folder(spark, base_dir, table)
-    return df if path is None else write_partitioned(df, path, partition_by, sort_within)
+    return write_partitioned(df, path or table_folder(spark, base_dir, table), partition_by, sort_within)
 
 
 def trailing_days(df: DataFrame, end_date, days: int = 90,
