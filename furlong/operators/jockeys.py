@@ -69,21 +69,17 @@ def resolve_jockeys(history: DataFrame, probes: DataFrame) -> DataFrame:
     dotless = F.trim(F.replace(F.col("jockey"), F.lit("."), F.lit("")))
     payload = probes.columns
     p = probes.withColumn("_dotless", dotless)
-    matchable = p.filter(F.length("_dotless") >= 3)
-    short = p.filter(F.col("_dotless").isNull() | (F.length("_dotless") < 3))
-    tagged = matchable.select(
-        "horse", third(F.col("_dotless")).alias("_ch"), "date", F.lit(0).alias("_tag"),
-        F.struct(*payload, "_dotless").alias("_payload"),
+    tagged = p.select(
+        "horse", F.when(F.length("_dotless") >= 3, third(F.col("_dotless"))).alias("_ch"),
+        "date", F.lit(0).alias("_tag"), F.struct(*payload, "_dotless").alias("_payload"),
         F.lit(None).cast("string").alias("_state"))
     states = hist.select(
         "horse", "_ch", "date", F.lit(1).alias("_tag"),
         F.lit(None).cast(tagged.schema["_payload"].dataType).alias("_payload"), "_state")
     w = (Window.partitionBy("horse", "_ch").orderBy("date", "_tag")
          .rowsBetween(Window.unboundedPreceding, 0))
-    resolved = (tagged.unionByName(states)
-                .withColumn("_found", F.last("_state", ignorenulls=True).over(w))
-                .filter(F.col("_tag") == 0)
-                .select("_payload.*", F.coalesce("_found", "_dotless")
-                        .alias("jockey_resolved")))
-    return resolved.unionByName(short.withColumn("jockey_resolved", F.col("_dotless"))) \
-        .drop("_dotless")
+    return (tagged.unionByName(states)
+            .withColumn("_found", F.last("_state", ignorenulls=True).over(w))
+            .filter(F.col("_tag") == 0)
+            .select("_payload.*", F.coalesce("_found", "_payload._dotless").alias("jockey_resolved"))
+            .drop("_dotless"))

@@ -6,6 +6,13 @@ import math
 import duckdb
 
 from conftest import TABLES
+from furlong.sources.tables import SCHEMAS
+
+
+def capture_rows(spark, table, rows):
+    """A captured table of the given rows; columns that a row lacks are null."""
+    fields = SCHEMAS[table].fieldNames()
+    return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS[table])
 
 
 def duck(base_dir: str, sql: str):

@@ -5,17 +5,12 @@ import datetime as dt
 import pytest
 
 from furlong.plans.markets import pre_race_frame
-from furlong.sources.tables import SCHEMAS
+from helpers import capture_rows as frame
 
 DAY, OTHER = dt.date(2023, 5, 2), dt.date(2023, 5, 3)
 SEEN = dt.datetime(2023, 5, 2, 9)
 
 
-def frame(spark, table, rows):
-    fields = SCHEMAS[table].fieldNames()
-    return spark.createDataFrame([tuple({**r}.get(f) for f in fields) for r in rows], SCHEMAS[table])
-
-
 @pytest.fixture(scope="module")
 def card(spark):
     """Exchange times of the second day are an hour early."""
