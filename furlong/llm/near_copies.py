@@ -84,6 +84,10 @@ def alignment_similarity(first: str, second: str, least: float = SIMILAR) -> flo
         return float(not longest)
     codes: dict[str, int] = {}
     x, y = (np.array([codes.setdefault(w, len(codes)) for w in t], np.int64) for t in (a, b))
+    # An alignment matches no more words than the texts share in any order.
+    shared = np.minimum(*(np.bincount(t, minlength=len(codes)) for t in (x, y))).sum()
+    if longest - shared > most:
+        return 0.0
     shorter = min(len(x), len(y))
     differs = np.flatnonzero(x[:shorter] != y[:shorter])
     x, y = (t[differs[0] if len(differs) else shorter:] for t in (x, y))
