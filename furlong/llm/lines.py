@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from furlong.llm.corpus import corpus_table
-from furlong.llm.linking import similar_groups
+from furlong.llm.linking import across_blocks, shared_values, similar_groups
 from furlong.llm.staging import stage
 from furlong.llm.texts import mix, slices
 
@@ -22,8 +22,6 @@ SHORTEST = 20
 #: Bands of a signature and values in each: lines at 0.8 share one in 998 of
 #: 1,000 cases.
 BANDS, VALUES = 12, 4
-#: Lines compared at a time where a bucket holds several groups.
-BLOCK = 128
 
 
 def character_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +99,7 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             left, right = (batch.column(side)[row].values for side in ("left", "right"))
             lines = pa.concat_arrays([left.field("text"), right.field("text")])
-            shared, size = _shared_shingles(lines, len(left))
+            shared, size = shared_values(*character_shingles(lines), len(lines), len(left))
             alike = shared >= SIMILAR * (size[:len(left), None] + size[len(left):] - shared) - 1e-6
             groups = [side.field("of").to_numpy() for side in (left, right)]
             a, b = np.nonzero(alike & (groups[0][:, None] != groups[1]))
@@ -110,51 +108,6 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    right.field("id").take(pa.array(b[first]))], ["a", "b"])
 
 
-def _shared_shingles(lines: pa.Array, split: int, width: int = 1 << 13) -> tuple[np.ndarray, np.ndarray]:
-    """Number of distinct shingles that each of the first ``split`` lines shares
-    with each of the rest, and each line's own number."""
-    hashes, owner = character_shingles(lines)
-    order = np.lexsort((owner, hashes))
-    hashes, owner = hashes[order], owner[order]
-    new = np.r_[True, (np.diff(hashes) != 0) | (np.diff(owner) != 0)]
-    hashes, owner = hashes[new], owner[new]
-    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    count = np.diff(np.r_[starts, len(hashes)])
-    both = (owner[starts] < split) & (owner[starts + count - 1] >= split)
-    column = np.repeat(np.where(both, np.cumsum(both) - 1, -1), count)
-    used = column >= 0
-    column, line = column[used], owner[used]
-    shared = np.zeros((split, len(lines) - split), np.float32)
-    for start in range(0, int(both.sum()), width):  # bounds the memory for very long lines
-        part = slice(*np.searchsorted(column, (start, start + width)))
-        held = np.zeros((len(lines), width), np.float32)
-        held[line[part], column[part] - start] = 1
-        shared += held[:split] @ held[split:].T
-    return shared, np.bincount(owner, minlength=len(lines))
-
-
-def _across_blocks(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar lines of different groups, compared block by block.
-
-    Lines of a bucket are dealt by hash into blocks of about ``BLOCK``, so that no
-    task holds a whole bucket, and only similar lines leave a comparison."""
-    def blocks(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        many = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(f"{name}s"))
-        packed = (rows.join(many, "bucket").join(texts, "id")
-                  .groupBy("bucket", F.expr(f"pmod(xxhash64(id, bucket), {name}s)").alias(f"{name}_block"))
-                  .agg(F.collect_list(F.struct("id", "of", "text")).alias(name)))
-        return many, packed
-
-    left_count, left = blocks(apart, "left")
-    right_count, right = blocks(others, "right")
-    return (left_count.join(right_count, "bucket")
-            .select("bucket", "rights", F.explode(F.expr("sequence(0, lefts - 1)")).alias("left_block"))
-            .select("bucket", "left_block", F.explode(F.expr("sequence(0, rights - 1)")).alias("right_block"))
-            .join(left, ["bucket", "left_block"]).join(right, ["bucket", "right_block"])
-            .select("left", "right").mapInArrow(_block_links, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines long enough to count: ``doc_id``, ``line`` (from 0), ``id``, ``text``."""
     return (docs.where("doc_id is not null")
@@ -179,7 +132,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                .groupBy("id").agg(F.first("buckets").alias("buckets"))
                .select("id", F.explode("buckets").alias("bucket")))
     groups = similar_groups(members, lines.select("id", "text").dropDuplicates(["id"]),
-                            shingle_similarity, SIMILAR, _across_blocks)
+                            shingle_similarity, SIMILAR, across_blocks(_block_links))
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     grouped = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")) \

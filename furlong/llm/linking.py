@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.components import connected_components
 from furlong.llm.staging import stage
 
+#: Items compared at a time where a bucket holds several groups.
+BLOCK = 128
+
 
 def _across_groups(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
     """Every pair of an item that stands apart and an item of another group."""
@@ -64,3 +69,54 @@ def similar_groups(members: DataFrame, texts: DataFrame,
     if more.isEmpty():
         return groups
     return connected_components(links.union(more))
+
+
+def shared_values(values: np.ndarray, owner: np.ndarray, items: int, split: int,
+                  width: int = 1 << 13) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct values that each of the first ``split`` items shares
+    with each of the rest, and each item's own number."""
+    order = np.lexsort((owner, values))
+    values, owner = values[order], owner[order]
+    new = np.r_[True, (np.diff(values) != 0) | (np.diff(owner) != 0)]
+    values, owner = values[new], owner[new]
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    count = np.diff(np.r_[starts, len(values)])
+    both = (owner[starts] < split) & (owner[starts + count - 1] >= split)
+    column = np.repeat(np.where(both, np.cumsum(both) - 1, -1), count)
+    used = column >= 0
+    column, item = column[used], owner[used]
+    shared = np.zeros((split, items - split), np.float32)
+    for start in range(0, int(both.sum()), width):  # bounds the memory for very long texts
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        held = np.zeros((items, width), np.float32)
+        held[item[part], column[part] - start] = 1
+        shared += held[:split] @ held[split:].T
+    return shared, np.bincount(owner, minlength=items)
+
+
+def across_blocks(links: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                  ) -> Callable[[DataFrame, DataFrame, DataFrame], DataFrame]:
+    """Similar items of different groups, compared block by block.
+
+    Items of a bucket are dealt by hash into blocks of about ``BLOCK``, so that no
+    task holds a whole bucket, and only similar items leave a comparison. ``links``
+    gets rows of two blocks, ``left`` and ``right`` (arrays of ``id``, ``of`` and
+    ``text``), and returns pairs ``a, b``."""
+    def blocks(rows: DataFrame, texts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        many = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(f"{name}s"))
+        packed = (rows.join(many, "bucket").join(texts, "id")
+                  .groupBy("bucket", F.expr(f"pmod(xxhash64(id, bucket), {name}s)").alias(f"{name}_block"))
+                  .agg(F.collect_list(F.struct("id", "of", "text")).alias(name)))
+        return many, packed
+
+    def across(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
+        left_count, left = blocks(apart, texts, "left")
+        right_count, right = blocks(others, texts, "right")
+        return (left_count.join(right_count, "bucket")
+                .select("bucket", "rights", F.explode(F.expr("sequence(0, lefts - 1)")).alias("left_block"))
+                .select("bucket", "left_block", F.explode(F.expr("sequence(0, rights - 1)")).alias("right_block"))
+                .join(left, ["bucket", "left_block"]).join(right, ["bucket", "right_block"])
+                .select("left", "right").mapInArrow(links, "a long, b long")
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+    return across

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from furlong.llm.corpus import corpus_table
-from furlong.llm.linking import similar_groups
+from furlong.llm.linking import across_blocks, shared_values, similar_groups
 from furlong.llm.staging import stage
 from furlong.llm.texts import hash_words, mix, shingle_hashes, slices, split_words
 
-#: Words in a shingle, and the alignment similarity of near copies.
-SHINGLE, SIMILAR = 5, 0.8
-#: Sketches of a document, and the shingles that each keeps in text order.
-SKETCHES, KEPT = 12, 3
+#: Alignment similarity of near copies.
+SIMILAR = 0.8
+#: Words in a shingle. Few long runs survive scattered changes in a short text,
+#: so texts of up to ``SHORT`` words have shingles of two, counting their ends.
+SHINGLE, SHORT_SHINGLE, SHORT = 3, 2, 50
+#: Sketches of a text, and the shingles that each keeps in text order. Texts at
+#: 0.8 with changes at random places share a sketch in 98 of 100 cases, at 0.85
+#: in 999 of 1,000.
+SKETCHES, KEPT = 32, 2
+#: Shingles of a text that are expected to come into question for a sketch.
+LOWEST = 32
 
 
 def _occurrence(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -31,45 +39,64 @@ def _occurrence(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def order_sketches(texts: pa.Array) -> np.ndarray:
-    """``SKETCHES`` hashes for each text, over the whole of it.
+def order_sketches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of each text, over the whole of it, and the rows they belong to.
 
     Each takes the ``KEPT`` smallest hashes of shingles labelled with their
     occurrence and hashes those shingles in text order, so texts agree where
-    they share both words and order. Texts without words get zeros.
+    they share both words and order. Lengths of near copies differ by a fifth at
+    most; texts near ``SHORT`` have sketches of both kinds, so that each pair
+    has one kind in common. Texts without words have none.
     """
-    out = np.zeros((len(texts), SKETCHES), np.int64)
     rows, codes, words = split_words(texts)
-    shingles, rows = shingle_hashes(codes, hash_words(words), rows.astype(np.int64), SHINGLE)
+    rows, hashes = rows.astype(np.int64), hash_words(words)
+    size = np.bincount(rows, minlength=len(texts))[rows]
+    long, short = size > SHORT * SIMILAR, size <= SHORT
+    found = [_sketches(*shingle_hashes(codes[long], hashes, rows[long], SHINGLE), 0)]
+    # An end mark before and after each short text.
+    ends = np.unique(rows[short])
+    at = np.r_[ends, rows[short], ends]
+    order = np.argsort(at, kind="stable")
+    marked = np.r_[np.full(len(ends), len(hashes)), codes[short], np.full(len(ends), len(hashes))][order]
+    found.append(_sketches(*shingle_hashes(marked, np.r_[hashes, 0], at[order], SHORT_SHINGLE), SKETCHES))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _sketches(shingles: np.ndarray, rows: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """``SKETCHES`` hashes for each row that has shingles, and their rows."""
     if not len(rows):
-        return out
-    labelled = shingles + mix(_occurrence(shingles, rows), 1)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    labelled = mix(shingles + mix(_occurrence(shingles, rows), 1))
     starts = np.flatnonzero(np.diff(rows, prepend=-1) > 0)
     size = np.diff(np.r_[starts, len(rows)])
-    top = np.uint64(2**64 - 1)
-    for sketch in range(SKETCHES):
-        hashes = mix(labelled, sketch + 2)
-        places = np.full((len(starts), KEPT), len(rows))
-        for k in range(KEPT):
-            least = np.minimum.reduceat(hashes, starts)
-            found = np.flatnonzero(hashes == np.repeat(least, size))
-            text = np.searchsorted(starts, found, side="right") - 1
-            places[text, k] = np.where(size[text] > k, found, len(rows))
-            hashes[found] = top
-        value = np.r_[shingles, np.uint64(0)][np.sort(places, axis=1)]
-        total = np.full(len(starts), sketch, np.uint64)
-        for k in range(KEPT):
-            total = mix(total * np.uint64(31) + value[:, k])
-        out[rows[starts], sketch] = total.view(np.int64)
-    return out
+    text = np.repeat(np.arange(len(starts)), size)
+    # Larger hashes are not among the smallest of their text.
+    limit = np.where(size > LOWEST, 2.0**64 * LOWEST / np.maximum(size, LOWEST + 1), 2.0**63).astype(np.uint64)
+    limit = np.where(size > LOWEST, limit, np.uint64(2**64 - 1))[text]
+    factors = mix(np.arange(SKETCHES), seed + 2) | np.uint64(1)
+    values = np.r_[shingles, np.uint64(0)]
+    out = np.zeros((len(starts), SKETCHES), np.int64)
+    for sketch, factor in enumerate(factors):
+        hashes = labelled * factor
+        low = np.flatnonzero(hashes <= limit)
+        low = low[np.lexsort((hashes[low], text[low]))]
+        first = np.searchsorted(text[low], np.arange(len(starts) + 1))
+        places = first[:-1, None] + np.arange(KEPT)
+        places = np.where(places < first[1:, None], np.r_[low, np.zeros(KEPT, np.int64)][places], len(rows))
+        total = np.full(len(starts), seed + sketch, np.uint64)
+        for value in values[np.sort(places, axis=1)].T:
+            total = mix(total * np.uint64(31) + value)
+        out[:, sketch] = total.view(np.int64)
+    return out.ravel(), np.repeat(rows[starts], SKETCHES)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, limit=2 << 20):
-        sketches = order_sketches(part.column("text"))
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(sketches.ravel()), SKETCHES)
-        yield pa.record_batch([part.column("id"), part.column("copy"), lists.cast(pa.list_(pa.int64()))],
-                              ["id", "copy", "sketches"])
+        sketches, rows = order_sketches(part.column("text"))
+        order = np.argsort(rows, kind="stable")
+        ends = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sketches[order]))
+        yield pa.record_batch([part.column("id"), part.column("copy"), lists], ["id", "copy", "sketches"])
 
 
 def alignment_similarity(first: str, second: str, least: float = SIMILAR) -> float:
@@ -132,9 +159,60 @@ def _banded_distance(x: np.ndarray, y: np.ndarray, band: int) -> int:
     return int(row[at]) if 0 <= at < width else far
 
 
+def are_near_copies(first: str, second: str) -> bool:
+    """Whether the alignment similarity is at least ``SIMILAR``.
+
+    Most near copies already show it word by word from both ends, with one gap
+    between; only the others need the best alignment."""
+    a, b = sorted((first.lower().split(), second.lower().split()), key=len)
+    gap, shorter = len(b) - len(a), len(a)
+    if gap > (1 - SIMILAR) * len(b) + 1e-9:
+        return False
+    from_start = np.fromiter(map(ne, a, b), np.int64, shorter)
+    from_end = np.fromiter(map(ne, a, b[gap:]), np.int64, shorter)
+    changed = np.r_[0, np.cumsum(from_start)] + from_end.sum() - np.r_[0, np.cumsum(from_end)]
+    return bool(changed.min() + gap <= (1 - SIMILAR) * len(b) + 1e-9) \
+        or alignment_similarity(first, second) >= SIMILAR
+
+
 @F.arrow_udf(DoubleType())
 def aligned(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array([alignment_similarity(a.as_py(), b.as_py()) for a, b in zip(first, second)], pa.float64())
+    """1 for near copies and 0 for other pairs."""
+    return pa.array([float(are_near_copies(a, b)) for a, b in zip(first.to_pylist(), second.to_pylist())], pa.float64())
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near copies that join the groups of two blocks.
+
+    Only texts that share enough words in any order are aligned, and only while
+    their groups are not joined yet."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            left, right = (batch.column(side)[row].values for side in ("left", "right"))
+            ids, groups, texts = (left.field(k).to_pylist() + right.field(k).to_pylist() for k in ("id", "of", "text"))
+            codes: dict[str, int] = {}
+            words = [[codes.setdefault(w, len(codes)) for w in t.lower().split()] for t in texts]
+            size = np.fromiter(map(len, words), np.int64, len(words))
+            owner = np.repeat(np.arange(len(words)), size)
+            word = np.concatenate([np.array(w, np.int64) for w in words])
+            labelled = word + len(codes) * _occurrence(word, owner)
+            shared, _ = shared_values(labelled, owner, len(words), len(left))
+            longest = np.maximum(size[:len(left), None], size[len(left):])
+            parent = {g: g for g in groups}
+
+            def root(group: int) -> int:
+                while parent[group] != group:
+                    parent[group] = group = parent[parent[group]]
+                return group
+
+            found = []
+            for a, b in np.argwhere(longest - shared <= (1 - SIMILAR) * longest + 1e-3).tolist():
+                b += len(left)
+                x, y = root(groups[a]), root(groups[b])
+                if x != y and are_near_copies(texts[a], texts[b]):
+                    parent[x] = y
+                    found.append((ids[a], ids[b]))
+            yield pa.record_batch([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -150,14 +228,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = rows.select("id", F.md5("text").alias("copy"), "text").mapInArrow(
         _sketch_batches, "id long, copy string, sketches array<long>")
-    blank = F.forall("sketches", lambda s: s == 0)
+    blank = F.size("sketches") == 0
     first = F.when(blank, F.col("id").cast("string")).otherwise(F.col("copy"))
     known, _ = stage(sketched.withColumn("copy", first).withColumn("blank", blank), "sketches")
     copies = known.groupBy("copy").agg(F.min("id").alias("rep"))
     members = (known.where("not blank").groupBy("copy").agg(
         F.min("id").alias("id"), F.min_by("sketches", "id").alias("sketches"))
         .select("id", F.explode("sketches").alias("bucket")))
-    groups = similar_groups(members, rows, aligned, SIMILAR)
+    groups = similar_groups(members, rows, aligned, SIMILAR, across_blocks(_block_links))
     return (known.join(copies, "copy").select(F.col("id").alias("doc_id"), "rep").distinct()
             .join(groups, F.col("rep") == groups.id, "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("group_id")))

@@ -60,6 +60,20 @@ def test_near_copies(spark):
     assert near_copies.near_copy_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_scattered_changes_leave_near_copies(spark):
+    """Made-up texts with 5 to 15% of the words changed, at least one."""
+    pick, texts = random.Random(11), []
+    for k in range(400):
+        words = prose(1000 + k, pick.choice([7, 10, 20, 45, 60, 120, 300])).split()
+        changed = list(words)
+        for at in pick.sample(range(len(words)), max(1, int(len(words) * pick.uniform(0.05, 0.15)))):
+            changed[at] = f"new{pick.randrange(10 ** 6)}"
+        texts += [" ".join(words), " ".join(changed)]
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert sum(got[2 * k + 1] == 2 * k for k in range(400)) >= 398
+    assert all(group // 2 == doc // 2 for doc, group in got.items())
+
+
 def test_banded_alignment_matches_full_alignment():
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -77,6 +91,7 @@ def test_banded_alignment_matches_full_alignment():
         want = 1 - distance(a, b) / max(len(a), len(b))
         got = near_copies.alignment_similarity(" ".join(a), " ".join(b))
         assert got == pytest.approx(want if want >= 0.8 - 1e-9 else 0)
+        assert near_copies.are_near_copies(" ".join(a), " ".join(b)) == (want >= 0.8 - 1e-9)
 
 
 def test_repeated_lines_match_brute_force(spark):
