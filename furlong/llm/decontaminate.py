@@ -23,7 +23,8 @@ BLOCK = 8
 #: Share of a part's own BM25 score that a passage must reach.
 RETRIEVED = 0.5
 #: Words in a run, and the share of the runs of question and of answer that a
-#: text must hold. A run that reaches into the answer belongs to it.
+#: text must hold. A run that reaches into the answer belongs to it; an answer of
+#: fewer words than a run is judged together with the question's last words.
 RUN, OVERLAP = 5, 0.5
 #: Item text held in one index; more items go to further indexes.
 INDEX_BYTES = 32 << 20
@@ -48,16 +49,23 @@ def _lists(term: np.ndarray, terms: int) -> np.ndarray:
     return np.r_[0, np.cumsum(np.bincount(term, minlength=terms))]
 
 
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Runs of letters and digits, as ``split_words`` gives them, so that marks
+    glued to a word do not change it."""
+    return split_words(pc.replace_substring_regex(texts, r"[^\p{L}\p{N}]+", " "))
+
+
 def build_index(item_id: np.ndarray, questions: pa.Array, answers: pa.Array) -> ItemIndex:
     """Index whole items, each a question followed by its answer."""
-    row, code, vocabulary = split_words(pc.binary_join_element_wise(questions, answers, "\n"))
+    row, code, vocabulary = _plain_words(pc.binary_join_element_wise(questions, answers, "\n"))
     hashes, row = hash_words(vocabulary), row.astype(np.int64)
     word, place = hashes[code], np.arange(len(row)) - np.searchsorted(row, row)
     runs, owner = shingle_hashes(code, hashes, row, RUN)
-    asked = np.bincount(split_words(questions)[0], minlength=len(item_id))
+    size = np.bincount(row, minlength=len(item_id))
+    asked = np.bincount(_plain_words(questions)[0], minlength=len(item_id))
+    asked = np.where(asked < size, np.minimum(asked, size - RUN), asked)
     answering = np.arange(len(runs)) - np.searchsorted(owner, owner) + RUN > asked[owner]
     sides = tuple((runs[side], owner[side]) for side in (~answering, answering))
-    size = np.bincount(row, minlength=len(item_id))
     parts_of = -(-size // PART)
     part = (np.cumsum(parts_of) - parts_of)[row] + place // PART
     terms, term = np.unique(word, return_inverse=True)
@@ -100,7 +108,7 @@ def retrieve(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
     them are then scored exactly.
     """
     out: list[list[dict]] = [[] for _ in range(len(texts))]
-    rows, codes, vocabulary = split_words(texts)
+    rows, codes, vocabulary = _plain_words(texts)
     if not len(rows) or not len(index.terms):
         return out
     hashes = hash_words(vocabulary)
@@ -157,8 +165,9 @@ def benchmark_matcher(items: DataFrame) -> Callable[[str], Column]:
     an array of ``item_id``, ``score`` (best share of the BM25 score that an item
     reaches with itself), and ``question`` and ``answer`` (the shares of their
     five-word runs in the text). A text holds an item if a passage of it reaches
-    half that score and it holds half of the runs of both sides. An empty side
-    asks for nothing. Items without an id or with under five words match nothing,
+    half that score and it holds half of the runs of both sides. Words are runs of
+    letters and digits. An answer of under five words counts with the question's
+    last words, five in all. An empty side asks for nothing. Items without an id or with under five words match nothing,
     nor do texts without words; repeated items count each. The index is cut by size, so each part
     fits every task however large the benchmark is.
     """

@@ -154,6 +154,18 @@ def test_benchmark_items_are_found(spark):
     assert got == {0: [7], 1: [], 2: [], 3: [], 4: [], 5: [], 6: [0, 39]}
 
 
+def test_marks_do_not_hide_benchmark_items(spark):
+    """Made-up items whose copies have marks glued to their words."""
+    question, other = prose(31, 20), prose(32, 20)
+    frame = spark.createDataFrame([(1, question + ". ", "Der."), (2, other + ". ", prose(33, 8) + ".")],
+                                  "item_id long, question string, answer string")
+    find = decontaminate.benchmark_matcher(frame)
+    texts = [f"{prose(34, 90)} {question}. Der.### nd%%%", f"{question}. Derx", f"{other}. {prose(33, 8)}".replace(" ", "* "),
+             other, "Der."]
+    got = [[m.item_id for m in r.m] for r in table(spark, texts).orderBy("doc_id").select(find("text").alias("m")).collect()]
+    assert got == [[1], [1], [2], [], []]
+
+
 def test_language_model(spark):
     texts = [prose(i % 40, 80) for i in range(120)] + [None, "", " A\tb\x0bA "]
     docs = table(spark, texts)
