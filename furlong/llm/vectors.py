@@ -17,7 +17,10 @@ from furlong.llm.staging import stage
 
 #: Cosine similarity of linked vectors.
 SIMILAR = 0.95
-TREES = 10
+#: Share of the links to find in a large loose group, where each split parts
+#: some of them, and the share that one tree keeps: at no split, and from one
+#: level to the next. Deeper forests have more trees for it.
+FOUND, KEPT, KEPT_BY_LEVEL = 0.99, 0.42, 0.9
 #: Vectors in a leaf, on average, and vectors compared at a time.
 LEAF, BLOCK = 256, 1024
 #: Vectors this near to a split, in standard deviations of their projections,
@@ -34,10 +37,15 @@ class Forest(NamedTuple):
     margins: np.ndarray     # trees x levels
 
 
+def tree_count(levels: int) -> int:
+    """Trees that together keep ``FOUND`` of the links."""
+    return int(np.ceil(np.log(1 - FOUND) / np.log(1 - KEPT * KEPT_BY_LEVEL ** levels))) + 1
+
+
 def plant_forest(sample: np.ndarray, levels: int, seed: int = 5) -> Forest:
     """Split a sample again and again at the median of random projections."""
     random = np.random.default_rng(seed)
-    directions = random.standard_normal((TREES, levels, sample.shape[1]))
+    directions = random.standard_normal((tree_count(levels), levels, sample.shape[1]))
     places = np.einsum("tld,nd->tln", directions, sample)
     splits = []
     for tree in places:
@@ -89,7 +97,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     Rows that repeat an id and vector count once; rows without an id are left out.
 
     Equal vectors are counted once and compared as one. Candidates share a leaf
-    in one of ten trees, and every pair within a leaf is compared in double
+    in one tree of a forest that grows with the table, and every pair within a leaf is compared in double
     precision, block by block, so no task holds more than two blocks. Trees are
     planted on at most 20,000 vectors; all vectors are sorted into them.
     """
@@ -142,15 +150,16 @@ def _compared(classes: DataFrame, count: int) -> DataFrame:
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toPandas()
     levels = max(0, int(np.ceil(np.log2(count / LEAF))))
     forest = spark.sparkContext.broadcast(plant_forest(_unit(sample["embedding"]), levels))
+    trees = tree_count(levels)
 
     def sort_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             units = _unit(batch["embedding"])
-            found = [leaves(units, forest.value, tree) for tree in range(TREES)]
+            found = [leaves(units, forest.value, tree) for tree in range(trees)]
             homes = [[] for _ in range(len(batch))]
             for tree, (row, leaf) in enumerate(found):
                 for r, x in zip(row.tolist(), leaf.tolist()):
-                    homes[r].append(x * TREES + tree)
+                    homes[r].append(x * trees + tree)
             yield pd.DataFrame({"id": batch["id"], "n": batch["n"], "embedding": batch["embedding"],
                                 "leaves": [sorted(h) for h in homes]})
 

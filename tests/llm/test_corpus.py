@@ -154,6 +154,26 @@ def test_benchmark_items_are_found(spark):
     assert got == {0: [7], 1: [], 2: [], 3: [], 4: [], 5: [], 6: [0, 39]}
 
 
+@pytest.mark.parametrize("levels", [10, 13])
+def test_deep_forests_keep_links_of_a_loose_group(levels):
+    """A third of all vectors in one group with a mean cosine of about 0.95."""
+    random_ = np.random.default_rng(4)
+    rows = random_.standard_normal((18_000, 64))
+    rows[:6000] = rows[0] / np.linalg.norm(rows[0]) + rows[:6000] * (0.05 / 0.95 / 64) ** 0.5
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    forest = vectors.plant_forest(rows, levels)
+    some = rows[:600]
+    together = np.zeros((600, 600), bool)
+    for tree in range(len(forest.splits)):
+        row, leaf = vectors.leaves(some, forest, tree)
+        _, leaf = np.unique(leaf, return_inverse=True)
+        held = np.zeros((600, leaf.max() + 1), np.float32)
+        held[row, leaf] = 1
+        together |= held @ held.T > 0
+    linked = np.triu(some @ some.T >= vectors.SIMILAR, 1)
+    assert linked.sum() > 10_000 and together[linked].mean() >= 0.97
+
+
 def test_marks_do_not_hide_benchmark_items(spark):
     """Made-up items whose copies have marks glued to their words."""
     question, other = prose(31, 20), prose(32, 20)
