@@ -51,44 +51,75 @@ PARAGRAPHS = [
 def _template(licence: str, text: str) -> dict:
     words = re.findall(r"[^\W_]+", text.lower())
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-    return {"licence": licence, "size": len(pairs), "pairs": pairs}
+    return {"licence": licence, "size": len(pairs), "pairs": pairs,
+            "start": " ".join(words[:2]) + " ", "words": len(words)}
 
 
 TEMPLATES = [_template(key, f"{lead} {name}.") for key, name in NAMES.items() for lead in LEADS] \
     + [_template(*paragraph) for paragraph in PARAGRAPHS]
 #: Parts of more characters, twice those of the longest template, are other text.
 LONGEST = 2 * max(len(text) for _, text in PARAGRAPHS)
+#: Each place in plain words where a template may start, with as many words as
+#: the longest has.
+STARTS = (rf"(?<![^ ])(?=((?:{'|'.join(sorted({t['start'] for t in TEMPLATES}))})"
+          rf"[^ ]+(?: [^ ]+){{0,{max(t['words'] for t in TEMPLATES) - 3}}}))")
+
+
+def _telling_words(least: float) -> str:
+    """Pattern of words of which every text that reaches ``least`` has one.
+
+    Without them a template has too few word pairs left to share."""
+    chosen: set[str] = set()
+    for t in TEMPLATES:
+        left = [p for p in t["pairs"] if not chosen & set(p.split())]
+        while left and len(left) >= least * t["size"] / (2 - least) - 1e-9:
+            chosen.add(max((w for p in left for w in p.split()), key=lambda w: (len(w), w)))
+            left = [p for p in left if not chosen & set(p.split())]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(chosen))})(?![\p{{L}}\p{{N}}])"
 
 
 def licence_notices(text: Column, least: float = 0.8) -> Column:
     """Licences that a text carries, as an array of ``licence`` and ``dice``.
 
-    Lines and paragraphs are reduced to lower-case words and compared with the
-    templates by the Dice coefficient of their word pairs; those from ``least``
+    Lines, their sentences and paragraphs are reduced to lower-case words and
+    compared with the templates by the Dice coefficient of their word pairs; those from ``least``
     on count, each with its best template (the later name on a tie). Sizes rule
     most comparisons out: parts over twice as long as any template are skipped,
     and a template is only compared where the numbers of pairs allow that
-    coefficient. Each licence is listed once, with its best coefficient, best first. Null, empty and
+    coefficient. Notices inside other text are found by their first two words: as
+    many words as the template has are compared from there on. Each licence is listed once, with its best coefficient, best first. Null, empty and
     unlicensed texts give an empty array.
     """
     templates = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in t.items()]) for t in TEMPLATES])
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    parts = F.array_distinct(F.filter(F.concat(F.split(text, r"\n"), paragraphs),
-                                      lambda p: F.length(p).between(1, LONGEST)))
-    words = F.transform(parts, lambda p: F.split(F.trim(
-        F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", " ")), " "))
-    pairs = F.transform(words, lambda w: F.array_distinct(F.zip_with(
-        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))))
+    parts = F.array_distinct(F.filter(F.concat(F.split(text, r"\n"), F.split(text, r"\n|(?<=[.!?])\s+"), paragraphs),
+                                      lambda p: F.length(p).between(1, LONGEST) & F.rlike(F.lower(p), F.lit(_telling_words(least)))))
+
+    def plain(part: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " "))
+
+    def pairs_of(w: Column) -> Column:
+        return F.array_distinct(F.zip_with(
+            F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+
+    def match(found: Column, t: Column) -> Column:
+        return F.struct((F.size(F.array_intersect(found, t["pairs"])) * 2 / (t["size"] + F.size(found))).alias("dice"),
+                        t["licence"].alias("licence"))
+
+    pairs = F.transform(F.transform(parts, lambda p: F.split(plain(p), " ")), pairs_of)
 
     def best(found: Column) -> Column:
         allowed = F.filter(templates, lambda t: F.least(t["size"], F.size(found)) * 2
                            >= (t["size"] + F.size(found)) * least)
-        return F.array_max(F.transform(allowed, lambda t: F.struct(
-            (F.size(F.array_intersect(found, t["pairs"])) * 2 / (t["size"] + F.size(found))).alias("dice"),
-            t["licence"].alias("licence"))))
+        return F.array_max(F.transform(allowed, lambda t: match(found, t)))
+
+    def best_from(run: Column) -> Column:
+        begun = F.filter(templates, lambda t: F.startswith(run, t["start"]))
+        return F.array_max(F.transform(begun, lambda t: match(pairs_of(F.slice(F.split(run, " "), 1, t["words"])), t)))
 
-    matches = F.filter(F.transform(pairs, best), lambda m: m["dice"] >= least)
+    inside = F.transform(F.regexp_extract_all(plain(text), F.lit(STARTS), F.lit(1)), best_from)
+    matches = F.filter(F.concat(F.transform(pairs, best), inside), lambda m: m["dice"] >= least)
     none = F.filter(matches, lambda m: F.lit(False))
     return F.aggregate(F.sort_array(matches, asc=False), none, lambda kept, m: F.when(
         F.exists(kept, lambda k: k["licence"] == m["licence"]), kept).otherwise(F.concat(kept, F.array(m))))

@@ -246,6 +246,17 @@ def test_licence_notices(spark):
     assert got == [["MIT"], [], [], [], ["MIT"], ["CC-BY-NC-4.0"]]
 
 
+def test_licence_notices_inside_other_text(spark):
+    texts = ["Copyright (c) 2021 Jane Doe. Licensed under the MIT License.",
+             "This tool is released under the GNU General Public License, version 3 and comes with a manual",
+             "Files a and b: " + licences.PARAGRAPHS[1][1] + " " + prose(5, 200),
+             "Here this work is licensed under CC BY-SA 4.0, that one is released under the ISC License, as said",
+             "Nobody is licensed under the old rules of this town", "licensed under", "See below. Is licensed under the MIT License! Bye"]
+    got = [sorted(m.licence for m in r.m) for r in table(spark, texts).orderBy("doc_id").select(
+        licences.licence_notices(F.col("text")).alias("m")).collect()]
+    assert got == [["MIT"], ["GPL-3.0"], ["ISC"], ["CC-BY-SA-4.0", "ISC"], [], [], ["MIT"]]
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.95),
                                                (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
