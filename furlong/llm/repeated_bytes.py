@@ -45,183 +45,188 @@ PLACES = LENGTH - GRAM + 1
 #: Bytes of the longest suffix tuple, which has its anchor at byte PLACES - 1.
 WIDTH = LENGTH + PLACES - 1
 CHUNK_BYTES = 6 << 20
+#: Strings whose anchors are sought at a time, below 2 ** 20.
+STEP = 1 << 16
+BYTE_HASHES = mix(np.arange(256))
 #: Tuples handled at a time, and bytes of a queue that stay in memory.
 BLOCK, MEMORY = 1 << 17, 128 << 20
 
-TUPLE = np.dtype([("shared", "u1"), ("low", "u1"), ("high", "u1"), ("found", "u4"), ("doc", "i8"),
-                  ("frame", "i8"), ("place", "u4"), ("text", "u1", WIDTH)])
+TUPLE = np.dtype([("low", "u1"), ("high", "u1"), ("doc", "i8"), ("text", "u1", WIDTH)])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with a common anchor: first string, last string, anchor, hash of its gram.
 
     ``offsets`` are the ends of the documents in ``data``; no string crosses them."""
-    n = len(data) - LENGTH + 1
-    none = np.empty(0, np.int64)
-    if n <= 0:
-        return none, none, none, none
+    n = max(0, len(data) - LENGTH + 1)
+    inside = np.zeros(n + 1, np.int32)
+    long = np.diff(offsets) >= LENGTH
+    np.add.at(inside, offsets[:-1][long], 1)
+    np.add.at(inside, offsets[1:][long] - LENGTH + 1, -1)
+    inside = np.cumsum(inside[:-1], dtype=np.int32) > 0
+    # Pieces that fit a processor's cache.
+    found = [_anchors(data[at:at + STEP + LENGTH - 1], inside[at:at + STEP], at) for at in range(0, n, STEP)]
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 4
+
+
+def _anchors(data: np.ndarray, inside: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
     # Hashes of 8, then 24 bytes, from those of 1, 2 and 4.
-    total, power = mix(np.arange(256))[data], 0x100000001B3
+    total, power = BYTE_HASHES[data], 0x100000001B3
     for size in (1, 2, 4):
         total = total[:-size] * np.uint64(pow(power, size, 1 << 64)) + total[size:]
     step = np.uint64(pow(power, 8, 1 << 64))
     total = mix((total[:-16] * step + total[8:-8]) * step + total[16:])
     # The lowest hash of each string wins, the first of equal ones.
-    lowest = (total & np.uint64(0xFFFFFFFF80000000)) | np.arange(len(total), dtype=np.uint64)
+    lowest = (total & np.uint64(0xFFFFFFFFFFF00000)) | np.arange(len(total), dtype=np.uint64)
     size = 1
     while size < PLACES:
         more = min(size, PLACES - size)
         lowest = np.minimum(lowest[:-more], lowest[more:])
         size += more
-    at = (lowest & np.uint64(0x7FFFFFFF)).astype(np.int64)
-    inside = np.zeros(n + 1, np.int32)
-    long = np.diff(offsets) >= LENGTH
-    np.add.at(inside, offsets[:-1][long], 1)
-    np.add.at(inside, offsets[1:][long] - LENGTH + 1, -1)
-    at[np.cumsum(inside[:-1]) == 0] = -1
+    at = np.where(inside, (lowest & np.uint64(0xFFFFF)).astype(np.int64), -1)
     first = np.flatnonzero(np.diff(at, prepend=-2))
-    last = np.r_[first[1:], n] - 1
+    last = np.r_[first[1:], len(at)] - 1
     real = at[first] >= 0
     first, last = first[real], last[real]
-    return first, last, at[first], (total[at[first]] >> np.uint64(16)).astype(np.int64)
+    return first + offset, last + offset, at[first] + offset, (total[at[first]] >> np.uint64(16)).astype(np.int64)
+
+
+class Suffixes:
+    """The suffix tuples of one part, a column for each byte of text.
+
+    Columns beyond ``MEMORY`` bytes are files; sorting touches one byte column at a time."""
+
+    def __init__(self, pieces: Iterator[np.ndarray], n: int):
+        make = (lambda kind, *shape: np.zeros(shape, kind)) if n * TUPLE.itemsize <= MEMORY else \
+            lambda kind, *shape: np.memmap(tempfile.TemporaryFile(), kind, "w+", shape=shape)
+        self.text = make(np.uint8, WIDTH, n)
+        self.doc, self.found = make(np.int64, n), make(np.uint32, n)
+        self.low, self.high = make(np.uint8, n), make(np.uint8, n)
+        at = 0
+        for rows in pieces:
+            part = slice(at, at + len(rows))
+            self.text[:, part] = rows["text"].T
+            self.doc[part], self.low[part], self.high[part] = rows["doc"], rows["low"], rows["high"]
+            at += len(rows)
 
 
 class Queue:
-    """Blocks of tuples by the byte they are pushed with; on disk beyond a number of bytes."""
+    """Tuples, each with the prefix it shares, by the byte they are pushed with; on disk beyond ``MEMORY`` bytes."""
+
+    ITEM = np.dtype([("row", "i8"), ("shared", "u1")])
 
     def __init__(self):
         self.blocks: list[list] = [[] for _ in range(256)]
         self.held, self.file = 0, None
 
-    def push(self, byte: int, rows: np.ndarray) -> None:
-        self.held += rows.nbytes
-        self.blocks[byte].append(rows)
+    def push(self, byte: int, rows: np.ndarray, shared: np.ndarray) -> None:
+        self.held += len(rows) * self.ITEM.itemsize
+        self.blocks[byte].append((rows, shared))
         if self.held > MEMORY:
             self.file = self.file or tempfile.TemporaryFile()
             self.file.seek(0, 2)
             for blocks in self.blocks:
-                kept = [b for b in blocks if isinstance(b, np.ndarray)]
-                if kept:
-                    blocks[len(blocks) - len(kept):] = [(self.file.tell(), sum(map(len, kept)))]
-                    for block in kept:
-                        self.file.write(block.tobytes())
+                for i, (rows, shared) in enumerate(blocks):
+                    if isinstance(rows, np.ndarray):
+                        blocks[i] = self.file.tell(), len(rows)
+                        self.file.write(np.rec.fromarrays([rows, shared], self.ITEM).tobytes())
             self.held = 0
 
-    def _read(self) -> Iterator[np.ndarray]:
-        for block in (b for blocks in self.blocks for b in blocks):
-            if isinstance(block, np.ndarray):
-                yield block
-                continue
-            start, left = block
-            while left:
-                self.file.seek(start)
-                rows = np.frombuffer(self.file.read(min(left, BLOCK) * TUPLE.itemsize), TUPLE)
-                yield rows
-                start, left = start + rows.nbytes, left - len(rows)
-
-    def pop(self) -> Iterator[np.ndarray]:
+    def pop(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All tuples in order, in blocks; may be called again."""
         waiting, size = [], 0
-        for rows in self._read():
-            waiting.append(rows)
+        for rows, shared in (b for blocks in self.blocks for b in blocks):
+            if not isinstance(rows, np.ndarray):
+                self.file.seek(rows)
+                items = np.frombuffer(self.file.read(shared * self.ITEM.itemsize), self.ITEM)
+                rows, shared = items["row"], items["shared"]
+            waiting.append((rows, shared))
             size += len(rows)
             if size >= BLOCK:
-                yield np.concatenate(waiting)
+                yield tuple(map(np.concatenate, zip(*waiting)))
                 waiting, size = [], 0
         if waiting:
-            yield np.concatenate(waiting)
+            yield tuple(map(np.concatenate, zip(*waiting)))
+
 
+def _mark(queue: Queue, of: Suffixes, place: int) -> None:
+    """Notes which strings with their anchor at ``place`` stand in a lower document.
 
-def _lowest_documents(queue: Queue, place: int) -> list[tuple[int, int]]:
-    """For each block, the lowest documents before and after it that share a string across its edges."""
+    Equal strings are neighbours that share ``LENGTH`` bytes; they may go on
+    from block to block, so the lowest documents around each block come first."""
     none = np.iinfo(np.int64).max
-    edges = []
-    for rows in queue.pop():
-        docs = np.where((rows["low"] <= place) & (place <= rows["high"]), rows["doc"], none)
-        starts = np.flatnonzero(rows["shared"] < LENGTH)
-        head, tail = (docs[:starts[0]], docs[starts[-1]:]) if len(starts) else (docs, docs)
-        edges.append((int(head.min(initial=none)), int(tail.min(initial=none)), not len(starts), len(starts) and starts[0] == 0))
-    before, after, low = [], [none] * len(edges), none
-    for head, tail, whole, _ in edges:
+
+    def groups():
+        for rows, shared in queue.pop():
+            active = (of.low[rows] <= place) & (place <= of.high[rows])
+            starts = np.flatnonzero(shared < LENGTH)
+            edges = starts if len(starts) and not starts[0] else np.r_[0, starts]
+            docs = of.doc[rows]
+            yield rows, active, docs, edges, len(edges) > len(starts), np.minimum.reduceat(np.where(active, docs, none), edges)
+
+    ends = [(int(lowest[0]), int(lowest[-1]), goes_on, len(lowest)) for *_, goes_on, lowest in groups()]
+    before, after, low = [], [none] * len(ends), none
+    for head, tail, goes_on, n in ends:
         before.append(low)
-        low = min(low, tail) if whole else tail
+        low = min(low, tail) if goes_on and n == 1 else tail
     low = none
-    for i in range(len(edges) - 1, -1, -1):
+    for i in range(len(ends) - 1, -1, -1):
         after[i] = low
-        head, _, whole, closed = edges[i]
-        low = min(low, head) if whole else none if closed else head
-    return list(zip(before, after))
+        head, _, goes_on, n = ends[i]
+        low = none if not goes_on else min(low, head) if n == 1 else head
+    for i, (rows, active, docs, edges, goes_on, lowest) in enumerate(groups()):
+        if goes_on:
+            lowest[0] = min(lowest[0], before[i])
+        lowest[-1] = min(lowest[-1], after[i])
+        earlier = rows[active & (np.repeat(lowest, np.diff(edges, append=len(rows))) < docs)]
+        of.found[earlier] |= np.uint32(1 << place)
 
 
-def _shared_minimum(shared: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _minima(shared: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Minima of ``shared`` from each start to each end, both included."""
     levels = [shared]
-    while 2 << len(levels) - 1 <= len(shared):
-        half = 1 << len(levels) - 1
-        levels.append(np.minimum(levels[-1][:-half], levels[-1][half:]))
+    while 1 << len(levels) <= len(shared):
+        half, wide = 1 << len(levels) - 1, levels[-1].copy()
+        np.minimum(wide[:-half], levels[-1][half:], out=wide[:-half])
+        levels.append(wide)
     level = np.frexp((end - start + 1).astype(np.float64))[1] - 1
-    out = np.empty(len(start), np.uint8)
-    for k in np.unique(level):
-        of = level == k
-        out[of] = np.minimum(levels[k][start[of]], levels[k][end[of] - (1 << int(k)) + 1])
-    return out
+    table = np.stack(levels)
+    return np.minimum(table[level, start], table[level, end - (1 << level) + 1])
 
 
-def induce(queue: Queue) -> Iterator[np.ndarray]:
-    """Sorts tuples from their last byte to their first and yields those with strings of earlier documents.
+def induce(of: Suffixes) -> None:
+    """Sorts the suffixes from their last byte to their first and notes the strings of lower documents.
 
-    ``found`` has a bit for each place of the anchor in such a string."""
+    ``found`` gets a bit for each place of the anchor in such a string."""
+    queue, n = Queue(), len(of.doc)
+    for at in range(0, n, BLOCK):
+        rows = np.arange(at, min(at + BLOCK, n))
+        queue.push(0, rows, np.zeros(len(rows), np.uint8))
     for byte in range(WIDTH - 1, -1, -1):
         # The order so far is that of the suffixes that start one byte further right.
         place = PLACES - 2 - byte
-        around = _lowest_documents(queue, place) if place >= 0 else None
+        if place >= 0:
+            _mark(queue, of, place)
         after, since = Queue(), np.full(256, -1, np.int64)
-        for number, rows in enumerate(queue.pop()):
-            stays = np.arange(len(rows))
-            if around:
-                rows = _mark(rows.copy(), place, *around[number])
-                done = rows["high"] <= place
-                yield rows[done & (rows["found"] > 0)]
-                stays = np.flatnonzero(~done)
-            shared, heads = rows["shared"], rows["text"][stays, byte]
+        for rows, shared in queue.pop():
+            stays = np.flatnonzero(of.high[rows] > place) if place >= 0 else np.arange(len(rows))
+            heads = of.text[byte][rows[stays]]
             order = np.argsort(heads, kind="stable")
             heads, order = heads[order], stays[order]
-            first = np.flatnonzero(np.diff(heads.astype(np.int16), prepend=-1))
-            start = np.r_[0, order[:-1] + 1][:len(order)]
-            start[first] = 0
-            length = _shared_minimum(shared, start, order).astype(np.int64) + 1
+            edges = np.flatnonzero(np.diff(heads.astype(np.int16), prepend=-1))
+            start = np.r_[0, order + 1][:len(order)]
+            start[edges] = 0
+            length = _minima(shared, start, order).astype(np.int64) + 1
             # The first of each byte continues from the blocks before.
-            length[first] = np.minimum(length[first], since[heads[first]] + 1)
+            length[edges] = np.minimum(length[edges], since[heads[edges]] + 1)
             since = np.minimum(since, int(shared.min(initial=255)))
-            last = np.r_[first[1:], len(order)] - 1
-            for head, begin, end in zip(heads[first].tolist(), first.tolist(), last.tolist()):
-                after.push(head, _with_shared(rows[order[begin:end + 1]], length[begin:end + 1]))
-                since[head] = shared[order[end] + 1:].min(initial=255)
+            rows, length = rows[order], length.astype(np.uint8)
+            rest = np.r_[np.minimum.accumulate(shared[::-1])[::-1], 255].astype(np.int64)
+            for begin, end in zip(edges.tolist(), [*edges[1:].tolist(), len(order)]):
+                after.push(int(heads[begin]), rows[begin:end], length[begin:end])
+                since[heads[begin]] = rest[order[end - 1] + 1]
         queue = after
-    around = _lowest_documents(queue, PLACES - 1)
-    for number, rows in enumerate(queue.pop()):
-        rows = _mark(rows.copy(), PLACES - 1, *around[number])
-        yield rows[rows["found"] > 0]
-
-
-def _with_shared(rows: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    rows["shared"] = shared
-    return rows
-
-
-def _mark(rows: np.ndarray, place: int, before: int, after: int) -> np.ndarray:
-    """Notes which strings with the anchor at ``place`` stand in a lower document."""
-    active = (rows["low"] <= place) & (place <= rows["high"])
-    docs = np.where(active, rows["doc"], np.iinfo(np.int64).max)
-    starts = np.flatnonzero(rows["shared"] < LENGTH)
-    edges = np.unique(np.r_[0, starts])
-    lowest = np.minimum.reduceat(docs, edges)
-    if not len(starts) or starts[0] > 0:
-        lowest[0] = min(lowest[0], before)
-    lowest[-1] = min(lowest[-1], after)
-    earlier = active & (np.repeat(lowest, np.diff(np.r_[edges, len(rows)])) < rows["doc"])
-    rows["found"][earlier] |= np.uint32(1 << place)
-    return rows
+    _mark(queue, of, PLACES - 1)
 
 
 def _tuples(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, docs: np.ndarray):
@@ -234,7 +239,7 @@ def _tuples(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarra
     return codes, order[np.flatnonzero(np.diff(codes[order], prepend=-1))]
 
 
-PART_TYPE = pa.struct([("part", pa.int32()), ("tuples", pa.binary())])
+PART_TYPE = pa.struct([("part", pa.int32()), ("places", pa.binary()), ("tuples", pa.binary())])
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -310,32 +315,31 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             codes, one = _tuples(data, first, last, at, docs)
             tuples = np.zeros(len(one), TUPLE)
             low, high = at[one] - last[one], at[one] - first[one]
-            tuples["low"], tuples["high"], tuples["doc"], tuples["place"] = low, high, docs[one], np.arange(len(one))
+            tuples["low"], tuples["high"], tuples["doc"] = low, high, docs[one]
             sizes = last[one] - first[one] + LENGTH
             tuples["text"][np.repeat(np.arange(len(one)), sizes), expand(PLACES - 1 - high, sizes)] = data[expand(first[one], sizes)]
             part = gram[one] % parts
             order = np.argsort(part, kind="stable")
             edges = np.flatnonzero(np.diff(part[order], prepend=-1)).tolist()
-            sent = [{"part": int(part[order[s]]), "tuples": zstandard.compress(tuples[order[s:e]].tobytes(), 3)}
-                    for s, e in zip(edges, [*edges[1:], len(order)])]
+            edges = [*zip(edges, [*edges[1:], len(order)])]
+            sent = [{"part": int(part[order[s]]), "places": pack(order[s:e].astype(np.uint32)),
+                     "tuples": zstandard.compress(tuples[order[s:e]].tobytes(), 3)} for s, e in edges]
             spans = pack(np.stack([first, last, at, codes, docs[one][codes]], 1).ravel())
             yield pa.RecordBatch.from_arrays([pa.array([row["run"]]), pa.array([spans]), pa.array([sent], pa.list_(PART_TYPE))],
                                              ["chunk", "spans", "parts"])
 
     suffixes, _ = stage(answered(shared).mapInArrow(
-        collect, "chunk long, spans binary, parts array<struct<part: int, tuples: binary>>"), "suffix_tuples")
+        collect, "chunk long, spans binary, parts array<struct<part: int, places: binary, tuples: binary>>"), "suffix_tuples")
 
     def sort(batches):
-        part, queue, chunks = None, Queue(), []
+        part, file, chunks = None, None, []
         for row in _rows(batches):
             if row["part"] != part:
-                yield from _found(queue, chunks)
-                part, queue, chunks = row["part"], Queue(), []
-            rows = np.frombuffer(zstandard.decompress(row["tuples"]), TUPLE).copy()
-            rows["frame"] = len(chunks)
-            chunks.append(row["chunk"])
-            queue.push(0, rows)
-        yield from _found(queue, chunks)
+                yield from _found(file, chunks)
+                part, file, chunks = row["part"], tempfile.SpooledTemporaryFile(MEMORY), []
+            chunks.append((row["chunk"], row["places"], len(row["tuples"])))
+            file.write(row["tuples"])
+        yield from _found(file, chunks)
 
     repeated = dealt(suffixes.select("chunk", F.explode("parts").alias("p")).select("chunk", "p.*")) \
         .mapInArrow(sort, "asked long, frame int, answer binary")
@@ -395,14 +399,21 @@ def _answer(chunk: int, frame: int, answer: bytes) -> pa.RecordBatch:
                                       ["asked", "frame", "answer"])
 
 
-def _found(queue: Queue, chunks: list[int]) -> Iterator[pa.RecordBatch]:
-    """Answers to the chunks that sent tuples with repeated strings."""
-    for rows in induce(queue) if chunks else ():
-        rows = rows[np.argsort(rows["frame"], kind="stable")]
-        for part in np.split(rows, np.flatnonzero(np.diff(rows["frame"])) + 1):
-            if len(part):
-                yield _answer(chunks[part["frame"][0]], 0, pack(
-                    np.stack([part["place"].astype(np.int64), part["found"].astype(np.int64)], 1).ravel()))
+def _found(file, chunks: list[tuple[int, bytes, int]]) -> Iterator[pa.RecordBatch]:
+    """Answers to the chunks that sent tuples with repeated strings; ``file`` holds the tuples of one part."""
+    if not chunks:
+        return
+    file.seek(0)
+    sizes = [len(unpack(places, np.uint32)) for _, places, _ in chunks]
+    of = Suffixes((np.frombuffer(zstandard.decompress(file.read(size)), TUPLE) for *_, size in chunks), sum(sizes))
+    induce(of)
+    at = 0
+    for (chunk, places, _), n in zip(chunks, sizes):
+        found = of.found[at:at + n].astype(np.int64)
+        hit = found > 0
+        if hit.any():
+            yield _answer(chunk, 0, pack(np.stack([unpack(places, np.uint32)[hit], found[hit]], 1).ravel()))
+        at += n
 
 
 def _split(row: dict, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:

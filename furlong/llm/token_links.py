@@ -18,6 +18,7 @@ receives more of a frequent pair than there are chunks.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 
@@ -36,6 +37,8 @@ from furlong.llm.texts import mix, slices
 CHUNK_BYTES = 8 << 20
 #: Spellings whose tokens a worker remembers.
 REMEMBERED = 600_000
+#: Words, numbers, marks and white space, between which a byte-level BPE never merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space of the left tokenizer's split pattern.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Neither tokenizer joins text across the start of white space that begins with a space or a line break.
@@ -61,15 +64,20 @@ class TokenAligner:
 
     def __init__(self, left: str, right: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.left = Tokenizer.from_str(left)
-        self.left.encode_special_tokens = True
+        import tiktoken
         self.right = sentencepiece.SentencePieceProcessor(model_proto=right)
-        values = _byte_values()
-        self.left_bytes = [b""] * self.left.get_vocab_size()
-        for name, i in self.left.get_vocab(with_added_tokens=False).items():
-            self.left_bytes[i] = bytes(values[c] for c in name if c in values)
+        model, values = json.loads(left)["model"], _byte_values()
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        made = set(merged)
+        if merged != sorted(merged):
+            raise ValueError("the byte-level BPE must number its tokens in the order of its merges")
+        self.left_bytes = [b""] * (1 + max(model["vocab"].values()))
+        for name, i in model["vocab"].items():
+            if all(c in values for c in name) and (i in made or len(name) == 1):
+                self.left_bytes[i] = bytes(values[c] for c in name)
+        # The same tokens as the model's own library finds, several times faster.
+        self.left = tiktoken.Encoding("left", pat_str=SPLIT, special_tokens={},
+                                      mergeable_ranks={b: i for i, b in enumerate(self.left_bytes) if b})
         pieces = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
         if any("\n" in p or "▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the piece model joins text across words or lines")
@@ -119,7 +127,7 @@ class TokenAligner:
         if not spellings:
             return []
         text = "".join(spellings)
-        a = np.array(self.left.encode(text, add_special_tokens=False).ids)
+        a = self.left.encode_ordinary(text)
         b = [self.space] if text == " " else self.right.encode(text.removeprefix(" "))[text[0] != " ":]
         whole = text.encode()
         if b"".join(map(self.left_bytes.__getitem__, a)) != whole or b"".join(map(self.right_bytes.__getitem__, b)) != whole:
@@ -128,7 +136,7 @@ class TokenAligner:
                 return self._align(spellings[:half]) + self._align(spellings[half:])
             none = np.empty(0, np.int64)
             return [([None], np.zeros((1, 4), np.int64), none, none, np.zeros(1, np.int64))]
-        b = np.array(b)
+        a, b = np.array(a), np.array(b)
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
         last = np.searchsorted(ends, np.cumsum([len(s.encode()) for s in spellings]))
@@ -240,10 +248,8 @@ def token_links(docs: DataFrame, left: str, right: bytes, id_column: str = "doc_
     reply_types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
 
     def merge(batches):
-        from tokenizers import Tokenizer
         rows = (row for batch in batches for row in batch.to_pylist())
-        size = Tokenizer.from_str(models.value[0]).get_vocab_size()
-        best = np.zeros(size, np.int64)
+        best = np.zeros(1 + max(json.loads(models.value[0])["model"]["vocab"].values()), np.int64)
 
         def note(keys, total):
             # Pairs come by left token, so each one's highest count is at hand.
