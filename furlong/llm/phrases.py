@@ -15,6 +15,7 @@ itself rarer, so no phrase is lost. The second adds up the edges.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ CELLS_PER_BYTE, CELL_BITS = 1 / 48, (16, 24)
 #: Runs of cells that are added up apart.
 SHARES = 32
 SALTS = 64
+EDGE, EDGE_TYPES = ["lang", "phrase", "places"], [pa.string(), pa.string(), pa.int64()]
+#: Edges that a task gathers before it adds them up.
+WAITING = 1 << 20
 
 #: What a byte is: 0 part of a word, 1 between words, 2 between pieces.
 KINDS = np.zeros(256, np.uint8)
@@ -140,6 +144,7 @@ def longest_edges(texts: DataFrame, least: int) -> DataFrame:
     The row with an empty phrase holds all words of a language."""
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = min(max(math.ceil(math.log2(size * CELLS_PER_BYTE + 1)), CELL_BITS[0]), CELL_BITS[1])
     frequent = spark.sparkContext.broadcast(_frequent_cells(texts, least, bits))
 
@@ -170,12 +175,38 @@ def longest_edges(texts: DataFrame, least: int) -> DataFrame:
                 if not len(at):
                     break
                 node = np.unique(node[goes_on] << 32 | words.codes[at + k], return_inverse=True)[1]
-            lang_column, phrases, places = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(lang_column, pa.string()), pa.array(phrases, pa.string()),
-                                              pa.array(places, pa.int64())], ["lang", "phrase", "places"])
-
-    return (texts.mapInArrow(edges, "lang string, phrase string, places long")
-            .groupBy("lang", "phrase").agg(F.sum("places").alias("places")))
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), EDGE_TYPES)]
+                yield from _by_part(pa.RecordBatch.from_arrays(columns, EDGE), parts)
+
+    return (texts.mapInArrow(edges, "part int, edges array<struct<lang: string, phrase: string, places: long>>")
+            .repartitionById(parts, F.col("part")).mapInArrow(_add_edges, "lang string, phrase string, places long"))
+
+
+def _by_part(edges: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
+    """One row for each part that gets edges, so that a chunk sends few rows."""
+    part = pd.util.hash_array(edges.column("phrase").to_numpy(zero_copy_only=False), categorize=False) % parts
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+    sent = pa.ListArray.from_arrays(pa.array(np.r_[first, len(order)].astype(np.int32)), edges.take(pa.array(order)).to_struct_array())
+    yield pa.RecordBatch.from_arrays([pa.array(part[order][first].astype(np.int32)), sent], ["part", "edges"])
+
+
+def _add_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of equal edges; never holds more than the distinct ones and ``WAITING`` others."""
+    def total(tables):
+        summed = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("places", "sum")])
+        return summed.select(["lang", "phrase", "places_sum"]).rename_columns(EDGE)
+
+    tables, size = [], 0
+    for batch in batches:
+        for row in range(batch.num_rows):
+            tables.append(pa.Table.from_struct_array(batch.column("edges")[row].values))
+            size += len(tables[-1])
+            if size > WAITING:
+                tables, size = [total(tables)], 0
+    if tables:
+        yield from total(tables).combine_chunks().to_batches(1 << 16)
 
 
 def _part(start: int | F.Column, size: F.Column) -> F.Column:

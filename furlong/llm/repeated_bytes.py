@@ -45,6 +45,8 @@ PLACES = LENGTH - GRAM + 1
 #: Bytes of the longest suffix tuple, which has its anchor at byte PLACES - 1.
 WIDTH = LENGTH + PLACES - 1
 CHUNK_BYTES = 6 << 20
+#: Compression of texts, which are sent twice.
+PACKED = 9
 #: Strings whose anchors are sought at a time, below 2 ** 20.
 STEP = 1 << 16
 BYTE_HASHES = mix(np.arange(256))
@@ -275,7 +277,7 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             order = np.argsort(part, kind="stable")
             yield pa.RecordBatch.from_arrays([
                 pa.array([run]), pa.array([pack(batch.column("id").fill_null(NO_ID).to_numpy())]),
-                pa.array([zstandard.compress(data.tobytes(), 3)]), pa.array([pack(np.diff(offsets))]),
+                pa.array([zstandard.compress(data.tobytes(), PACKED)]), pa.array([pack(np.diff(offsets))]),
                 pa.array([sorted_frames(keys[order], part[order], documents[order])], pa.list_(FRAME_TYPE))],
                 ["run", "ids", "data", "sizes", "frames"])
             run += 1
@@ -324,12 +326,13 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             edges = [*zip(edges, [*edges[1:], len(order)])]
             sent = [{"part": int(part[order[s]]), "places": pack(order[s:e].astype(np.uint32)),
                      "tuples": zstandard.compress(tuples[order[s:e]].tobytes(), 3)} for s, e in edges]
-            spans = pack(np.stack([first, last, at, codes, docs[one][codes]], 1).ravel())
-            yield pa.RecordBatch.from_arrays([pa.array([row["run"]]), pa.array([spans]), pa.array([sent], pa.list_(PART_TYPE))],
+            spans = [pack(x) for x in (np.diff(first, prepend=0).astype(np.int32), (last - first).astype(np.uint8),
+                                       (at - first).astype(np.uint8), codes.astype(np.uint32), docs[one])]
+            yield pa.RecordBatch.from_arrays([pa.array([row["run"]]), pa.array([spans], pa.list_(pa.binary())), pa.array([sent], pa.list_(PART_TYPE))],
                                              ["chunk", "spans", "parts"])
 
     suffixes, _ = stage(answered(shared).mapInArrow(
-        collect, "chunk long, spans binary, parts array<struct<part: int, places: binary, tuples: binary>>"), "suffix_tuples")
+        collect, "chunk long, spans array<binary>, parts array<struct<part: int, places: binary, tuples: binary>>"), "suffix_tuples")
 
     def sort(batches):
         part, file, chunks = None, None, []
@@ -348,8 +351,10 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     def split(batches):
         for row in _rows(batches):
             data, offsets = _unpacked(row)
-            first, last, at, codes, lowest = unpack(row["spans"], np.int64).reshape(-1, 5).T
-            found = np.zeros(int(codes.max(initial=-1)) + 1, np.int64)
+            first, last, at, codes, lowest = map(unpack, row["spans"], (np.int32, np.uint8, np.uint8, np.uint32, np.int64))
+            first = np.cumsum(first, dtype=np.int64)
+            last, at, lowest = first + last, first + at, lowest[codes]
+            found = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
             for answer in row["answers"] or []:
                 place, bits = unpack(answer["answer"], np.int64).reshape(-1, 2).T
                 found[place] = bits
