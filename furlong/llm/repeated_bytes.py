@@ -321,11 +321,12 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             sizes = last[one] - first[one] + LENGTH
             tuples["text"][np.repeat(np.arange(len(one)), sizes), expand(PLACES - 1 - high, sizes)] = data[expand(first[one], sizes)]
             part = gram[one] % parts
-            order = np.argsort(part, kind="stable")
+            # Tuples of one gram lie together, which packs them better.
+            order = np.lexsort((gram[one], part))
             edges = np.flatnonzero(np.diff(part[order], prepend=-1)).tolist()
             edges = [*zip(edges, [*edges[1:], len(order)])]
             sent = [{"part": int(part[order[s]]), "places": pack(order[s:e].astype(np.uint32)),
-                     "tuples": zstandard.compress(tuples[order[s:e]].tobytes(), 3)} for s, e in edges]
+                     "tuples": zstandard.compress(tuples[order[s:e]].tobytes(), 6)} for s, e in edges]
             spans = [pack(x) for x in (np.diff(first, prepend=0).astype(np.int32), (last - first).astype(np.uint8),
                                        (at - first).astype(np.uint8), codes.astype(np.uint32), docs[one])]
             yield pa.RecordBatch.from_arrays([pa.array([row["run"]]), pa.array([spans], pa.list_(pa.binary())), pa.array([sent], pa.list_(PART_TYPE))],
