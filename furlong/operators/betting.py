@@ -65,18 +65,27 @@ def running_profit(settled: DataFrame, group: Sequence[str] = DAY,
     """``conservador_timeline``: running profit in race order (time, city,
     horse) within each group. ``estrategia``: the running profit on the first
     bet where it exceeds ``target``, else on the group's last bet; null on
-    all other rows (later bets stay in the ledger)."""
-    order = Window.partitionBy(*group).orderBy("time", "city", "horse")
-    cum = F.sum("conservador").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    whole = Window.partitionBy(*group)
-    staged = (settled.withColumn("conservador_timeline", cum)
-              .withColumn("_rn", F.row_number().over(order)))
-    first_hit = F.min(F.when(F.col("conservador_timeline") > target, F.col("_rn"))).over(whole)
-    last = F.max("_rn").over(whole)
-    return (staged.withColumn(
-        "estrategia",
-        F.when(F.col("_rn") == F.coalesce(first_hit, last), F.col("conservador_timeline")))
-        .drop("_rn"))
+    all other rows (later bets stay in the ledger).
+
+    Sums run within each race time first, then over the times of the group, so
+    no task needs all bets of a group; one day has 1,440 times at most. They are
+    exact to a millionth, so a profit of just ``target`` never counts as more.
+    """
+    group, place = list(group), F.struct("time", "city", "horse")
+    money = F.col("conservador").cast("decimal(18,6)")
+    within = Window.partitionBy(*group, "time").orderBy("city", "horse").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    before = (settled.groupBy(*group, "time").agg(F.sum(money).alias("_sum"))
+              .select(*group, "time", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    timed = (settled.withColumn("_within", F.sum(money).over(within))
+             .join(before, [*group, "time"])
+             .withColumn("conservador_timeline", (F.col("_before") + F.col("_within")).cast("double"))
+             .drop("_before", "_within"))
+    marks = timed.groupBy(*group).agg(F.coalesce(
+        F.min(F.when(F.col("conservador_timeline") > target, place)), F.max(place)).alias("_mark"))
+    return (timed.join(marks, group)
+            .withColumn("estrategia", F.when(F.col("_mark") == place, F.col("conservador_timeline")))
+            .select(*settled.columns, "conservador_timeline", "estrategia"))
 
 
 def daily_summary(ledger: DataFrame, group: Sequence[str] = DAY) -> DataFrame:
