@@ -7,7 +7,8 @@ ranking or feature, so a corrected re-issue replaces the earlier finish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import prices as P
@@ -18,7 +19,8 @@ from furlong.operators import form as FORM
 from furlong.operators.jockeys import jockey_days, recent_win_flags
 from furlong.operators.latest import latest_by
 from furlong.operators.ranking import RACE, market_rank as rank_expr, rival_pick, top_rivals as rivals_expr
-from furlong.sources.sinks import write_table
+from furlong.sources.sinks import (
+    finish_replacing, path_exists, replace_partitions, table_folder, write_partitioned, write_table)
 from furlong.sources.tables import read_table
 
 KEY = ["date", "time", "city", "horse"]
@@ -91,25 +93,46 @@ def history_features(r: DataFrame, n: int = 5) -> DataFrame:
         lambda df: add_jockey_flags(df, labelled))
 
 
-def day_features(past: DataFrame, day_rows: DataFrame, n: int = 5) -> DataFrame:
-    """Point-in-time features of newly arrived result rows (one day's, say)
-    looked up against earlier labelled results ``past``, without recomputing
-    features for the whole history: form is an as-of lookup of the new rows,
-    and jockey flags read the jockeys' earlier days only."""
-    labelled = with_labels(day_rows).select(
-        *KEY, "finished_int", "winner", "jockey", "odds", "horses_race", "going",
-        "title", "distance", "finished", "trainer", "horse_age", "horse_weight", "gap")
-    with_form = FORM.form_asof(past.select(*KEY, "finished_int"), labelled, n)
+LABELLED_COLUMNS = [*KEY, "finished_int", "winner", "jockey", "odds", "horses_race", "going", "title",
+                    "distance", "finished", "trainer", "horse_age", "horse_weight", "gap"]
+
+
+def race_features(history: DataFrame, rows: DataFrame, n: int = 5) -> DataFrame:
+    """Point-in-time features of whole races, looked up in labelled results.
+
+    Only runs and rides of earlier days than a row's own count, so ``history``
+    may hold later ones and the rows themselves."""
+    with_form = FORM.form_asof(history.select(*KEY, "finished_int"), with_labels(rows).select(*LABELLED_COLUMNS), n)
     ranked = rivals_expr(ranked_results(with_form))
-    return add_rival_form(ranked, n).transform(lambda df: add_jockey_flags(df, past))
+    return add_rival_form(ranked, n).transform(lambda df: add_jockey_flags(df, history))
+
+
+#: Days on which a ride still counts for a jockey's flags.
+RIDE_DAYS = 15
+#: What a stored run tells later rows.
+TELLING = ["finished_int", "winner", "jockey"]
 
 
-def upsert_rows(stored: DataFrame, fresh: DataFrame, key=tuple(KEY)) -> DataFrame:
-    """``stored`` with every row whose key ``fresh`` carries replaced by the
-    fresh row; columns missing on either side are null-filled."""
-    keys = list(key)
-    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+def affected_races(known: DataFrame, labelled: DataFrame, day, n: int = 5) -> DataFrame:
+    """Later races whose features change with the results of ``day``.
+
+    A runner that is new, gone or changed against the ``known`` runs counts in
+    the form of the horse's next ``n`` days of racing, which its rivals' rows
+    show too, and in its jockey's flags for ``RIDE_DAYS`` days.
+    """
+    d = F.lit(day).cast("date")
+    row = F.struct(*TELLING)
+    before = known.where(F.col("date") == d).select(*KEY, row.alias("_old"))
+    now = labelled.where(F.col("date") == d).select(*KEY, row.alias("_new"))
+    changed = (now.join(before, KEY, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+               .select("horse", F.explode(F.array("_old.jockey", "_new.jockey")).alias("jockey")))
+    later = labelled.where(F.col("date") > d)
+    following = Window.partitionBy("horse").orderBy("date")
+    runs = (later.join(changed.select("horse").distinct(), "horse")
+            .withColumn("_day", F.dense_rank().over(following)).where(F.col("_day") <= n))
+    rides = (later.where(F.col("date") <= F.date_add(d, RIDE_DAYS)).withColumn("jockey", F.trim("jockey"))
+             .join(changed.select(F.trim("jockey").alias("jockey")).distinct(), "jockey", "left_semi"))
+    return runs.select(*RACE).unionByName(rides.select(*RACE)).distinct()
 
 
 def add_rival_form(ranked: DataFrame, n: int = 5) -> DataFrame:
@@ -301,11 +324,14 @@ def result_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_build(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """The labelled history table with point-in-time features, written by
-    year (about 2,400 race days would otherwise mean thousands of tiny
-    folders). Rerunning replaces the same years with the same rows."""
-    feats = result_features(spark, base_dir).withColumn("year", F.year("date"))
-    return write_table(spark, base_dir, feats, "history", ["year"], ["date", "time", "city"], path)
+    """The labelled history table with point-in-time features, written by date,
+    so that one day's results later replace that day alone. The runs it was made
+    from are kept beside it."""
+    path = path or table_folder(spark, base_dir, "history")
+    r = load_latest(spark, base_dir)
+    out = write_partitioned(history_features(r).select(*FEATURE_COLUMNS), path, ["date"], ["time", "city"])
+    write_partitioned(with_labels(r).select(*KEY, *TELLING), f"{path}-runs", ["date"])
+    return out
 
 
 def impute_defaults(spark: SparkSession, base_dir: str, default: int = 99) -> DataFrame:
@@ -361,38 +387,39 @@ def race_class_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_upsert(spark: SparkSession, base_dir: str, day=None,
                    path: str | None = None) -> DataFrame:
-    """Add one day's results (default: the latest result date) to the
-    history table so the day's rows win on the runner key.
+    """Bring the history table up to date with the results of one day.
 
-    The day's features are looked up against earlier results only. The
-    stored history (the ``history`` table under the output folder, or
-    ``path``) is the base when present; otherwise it is built from the days
-    before ``day``. Only the day's year folder is rewritten.
+    ``day`` is the latest result date unless given. Its rows are replaced, and so
+    are later races that its new or corrected results tell something about:
+    form, rivals' form and jockey flags. Other days stay untouched, so the table
+    equals a full build. A first run builds the days up to ``day``. The
+    ``history`` table under the output folder is used unless ``path`` names one.
     """
-    from furlong.session import ensure_checkpoint_dir
-    from furlong.sources.sinks import path_exists, table_folder, write_partitioned
     r = load_latest(spark, base_dir)
     if day is None:
-        day = r.agg(F.max("date")).first()[0]
+        day = read_table(spark, base_dir, "race_results").agg(F.max("date")).first()[0]
     d = F.lit(day).cast("date")
-    past = r.filter(F.col("date") < d)
-    fresh = (day_features(with_labels(past), r.filter(F.col("date") == d))
-             .select(*FEATURE_COLUMNS).withColumn("year", F.year("date")))
     path = path or table_folder(spark, base_dir, "history")
-    exists = path_exists(spark, path)
-    if exists:
-        stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
-    else:
-        stored = (history_features(past).select(*FEATURE_COLUMNS)
-                  .withColumn("year", F.year("date")))
-    year = F.year(d)
-    merged = upsert_rows(stored.filter(F.col("year") == year), fresh)
-    if not exists:
-        merged = stored.filter(F.col("year") != year).unionByName(merged)
-    else:
-        # The stored year is read and replaced by the same write, so the
-        # merged rows are checkpointed first.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, ["year"], ["date", "time", "city"])
-    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+    labelled = with_labels(r)
+    runs = labelled.select(*KEY, *TELLING)
+    if not path_exists(spark, path):
+        feats = history_features(r.where(F.col("date") <= d)).select(*FEATURE_COLUMNS)
+        out = write_partitioned(feats, path, ["date"], ["time", "city"])
+        write_partitioned(runs.where(F.col("date") <= d), f"{path}-runs", ["date"])
+        return out
+    schema = history_features(r).select(*FEATURE_COLUMNS).schema
+    finish_replacing(spark, path, schema, ["date"])
+    stored = spark.read.schema(schema).parquet(path).select(*FEATURE_COLUMNS)
+    known = spark.read.schema(runs.schema).parquet(f"{path}-runs")
+    races = (affected_races(known, labelled, day)
+             .join(stored.select("date").distinct(), "date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
+    days = [row.date for row in races.select("date").distinct().collect()]
+    rows = r.where(F.col("date") == d).unionByName(
+        r.where(F.col("date").isin(days)).join(races, list(RACE), "left_semi"))
+    kept = stored.where(F.col("date").isin(days)).join(races, list(RACE), "left_anti")
+    fresh = race_features(labelled, rows).select(*FEATURE_COLUMNS)
+    replace_partitions(kept.unionByName(fresh), path, ["date"], ["time", "city"])
+    races.unpersist()
+    # Only now do the day's runs count as known; after a crash they are looked up again.
+    write_partitioned(runs.where(F.col("date") == d), f"{path}-runs", ["date"])
+    return spark.read.schema(schema).parquet(path).select(*FEATURE_COLUMNS)
