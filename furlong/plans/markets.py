@@ -63,28 +63,38 @@ def market_join_frame(ex: DataFrame, bk: DataFrame) -> DataFrame:
             .withColumn("matched", F.coalesce("matched", F.lit(0))))
 
 
-def clock_fallback_join(ex: DataFrame, bk: DataFrame, hours: int = 1) -> DataFrame:
+def wrong_clock_days(ex: DataFrame, bk: DataFrame) -> DataFrame:
+    """``date, snapshot, shifted``: 1 where no exchange runner of the whole day
+    matches a bookmaker row, so the day's exchange clock must be wrong."""
+    hits = ex.select(*SNAP_KEY).join(bk.select(*SNAP_KEY, F.lit(1).alias("_hit")), SNAP_KEY, "left")
+    return (hits.groupBy("date", "snapshot")
+            .agg(F.when(F.max("_hit").isNull(), 1).otherwise(0).alias("shifted")))
+
+
+def clock_fallback_join(ex: DataFrame, bk: DataFrame, hours: int = 1,
+                        days: DataFrame | None = None) -> DataFrame:
     """Market join that moves a whole day's exchange clock by ``hours`` when
     no exchange runner of that date and snapshot matched a bookmaker row.
 
     The per-day decision is a small aggregate joined back on (date,
     snapshot); the shifted time replaces ``time`` and ``shifted`` marks it.
+    ``days`` gives decisions already made by :func:`wrong_clock_days`.
     """
     b = bk.select(*SNAP_KEY, "odd_list", F.lit(1).alias("_hit"))
-    first = ex.join(b.select(*SNAP_KEY, "_hit"), SNAP_KEY, "left")
-    days = (first.groupBy("date", "snapshot")
-            .agg(F.max(F.coalesce("_hit", F.lit(0))).alias("_any")))
-    flagged = (ex.join(days, ["date", "snapshot"], "left")
-               .withColumn("shifted", F.when(F.col("_any") == 0, 1).otherwise(0))
-               .withColumn("time", F.when(F.col("shifted") == 1,
-                                          shift_clock("time", hours))
-                           .otherwise(F.col("time")))
-               .drop("_any"))
-    return (flagged.join(b, SNAP_KEY, "left")
+    return (on_right_clock(ex, wrong_clock_days(ex, bk) if days is None else days, hours)
+            .join(b, SNAP_KEY, "left")
             .withColumn("matched", F.coalesce("_hit", F.lit(0)))
             .drop("_hit"))
 
 
+def on_right_clock(ex: DataFrame, days: DataFrame, hours: int = 1) -> DataFrame:
+    """Exchange rows with the ``time`` of wrong-clock days moved by ``hours``."""
+    return (ex.join(days, ["date", "snapshot"], "left")
+            .withColumn("shifted", F.coalesce("shifted", F.lit(0)))
+            .withColumn("time", F.when(F.col("shifted") == 1, shift_clock("time", hours))
+                        .otherwise(F.col("time"))))
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The latest published rating list per snapshot and race."""
     return latest_by(ratings, SNAP_RACE, ["captured_at", "rating_id"])
@@ -100,8 +110,9 @@ def rating_ranks(ratings: DataFrame) -> DataFrame:
 
 
 def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
-                   results_raw: DataFrame, day=None, n: int = 5,
-                   cached: list | None = None) -> DataFrame:
+                   results_raw: DataFrame | None, day=None, n: int = 5,
+                   cached: list | None = None, clock: DataFrame | None = None,
+                   history: DataFrame | None = None, rides: DataFrame | None = None) -> DataFrame:
     """Pre-race feature table for the cards of ``day`` (all days when None).
 
     Rating places on the exchange clock, clock-fallback market join, normal
@@ -109,6 +120,10 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     the mean quote) as ``odds``, resolved jockeys, ranks and rivals, and form and jockey flags as of the race date from
     history. History rows of the same date or later never count.
 
+    ``clock`` holds the wrong-clock days, if known. Instead of ``results_raw``,
+    callers may pass labelled runs that they keep: ``history`` of the card's
+    horses, and ``rides`` of the days before it.
+
     Two shared branches are persisted; when ``cached`` is a list they are
     appended to it, so a caller that materialises the result (a write, a
     micro-batch) can release them afterwards.
@@ -124,14 +139,14 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     # Rating lists carry the exchange clock, so they join before it is shifted.
     ex = ex.join(rating_ranks(ratings), SNAP_KEY, "left")
     bk = latest_bookmaker(bk_raw)
-    joined = clock_fallback_join(ex, bk)
+    joined = clock_fallback_join(ex, bk, days=clock)
     card = (joined.withColumn("going", normalise_going("going"))
             .filter(F.col("betfair_back") < P.NO_EXCHANGE_PRICE)
             .withColumn("odds", F.coalesce(F.try_element_at("odd_list", F.lit(11)),
                                            P.mean_quote("odd_list")))
             .filter(F.col("odds") > 0)
             .withColumnRenamed("market_name", "race_type"))
-    history = with_labels(latest_results(results_raw))
+    history = with_labels(latest_results(results_raw)) if history is None else history
     if day is not None:
         history = history.filter(F.col("date") < F.lit(day).cast("date"))
     # History feeds three lookups (jockey names, form, jockey wins); it is
@@ -146,7 +161,7 @@ def pre_race_frame(ex_raw: DataFrame, bk_raw: DataFrame, ratings: DataFrame,
     if cached is not None:
         cached.append(featured)
     flags = recent_win_flags(
-        jockey_days(history.withColumn("jockey", F.trim("jockey"))),
+        jockey_days((history if rides is None else rides).withColumn("jockey", F.trim("jockey"))),
         featured.select(F.col("jockey_resolved").alias("jockey"), "date"))
     out = featured.join(flags.withColumnRenamed("jockey", "jockey_resolved"),
                         ["jockey_resolved", "date"], "left")
