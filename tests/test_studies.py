@@ -1,7 +1,10 @@
 """Studies on small made-up captures, with rows worked out by hand."""
 
 import datetime as dt
+import itertools
+import random
 
+import numpy as np
 import pytest
 
 from furlong.plans import features, studies
@@ -103,3 +106,55 @@ def test_older_tables_keep_ratings_and_jockey_flags(spark):
     got = {r.horse: (r.timeform, r.jockey_won_yesterday, r.jockey_won_last_15_days, r.won_last_race)
            for r in card.collect()}
     assert got == {"Ann": (2, 1, 1, 1), "Bob": (4, 0, 0, 0)}
+
+
+def test_horse_strength_solves_its_equations(spark):
+    """Made-up races with ties, a corrected finish and horses that never win."""
+    pick = random.Random(4)
+    rows = []
+    for race in range(40):
+        field = pick.sample([f"h{i}" for i in range(25)], pick.randrange(1, 9))
+        for place, horse in enumerate(field, 1):
+            finish = pick.choice([str(place), str(place), f" {place}.0", str(max(1, place - 1)), "PU", None])
+            rows.append(dict(horse=horse, finished=finish, date=DAY + dt.timedelta(race)))
+    rows.append(rows[0] | dict(finished="12"))
+    latest = latest_results(results(spark, rows))
+    got = {r.horse: r for r in studies.strengths(studies.finishers(latest)).collect()}
+    runs = {(r.date, r.horse): int(float(r.finished)) for r in latest.collect() if (r.finished or "").strip()[:1].isdigit()}
+    names = sorted({h for _, h in runs})
+    wins = np.zeros((len(names), len(names)))
+    for (day, a), x in runs.items():
+        for (other, b), y in runs.items():
+            wins[names.index(a), names.index(b)] += day == other and x < y
+    beaten = wins.sum(0)
+    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * wins / np.maximum(beaten, 1), np.full(len(names), 0.15))
+    assert sorted(got) == names
+    for i, h in enumerate(names):
+        assert got[h].strength == pytest.approx(exact[i], rel=1e-3)
+        assert (got[h].runs, got[h].beat, got[h].beaten) == (sum(n == h for _, n in runs), wins[i].sum(), beaten[i])
+
+
+def test_strategy_sweep_equals_a_plain_loop(spark):
+    pick = random.Random(8)
+    scores, rows = [], []
+    for i in range(300):
+        key = (DAY + dt.timedelta(pick.randrange(9)), f"1{pick.randrange(4)}:00", pick.choice("ab"), f"h{i}")
+        scores.append(("m", pick.choice(["early", "live"]), *key, pick.choice([1.1, 1.5, 2.0, 3.35, 9.0, 999.0]), pick.choice([0.3, 0.45, 0.5, 0.8])))
+        rows.append(dict(zip(studies.KEY, key)) | dict(finished=pick.choice(["1", "1.0", "2", "2", "PU", "NR", None])))
+    frame = spark.createDataFrame(scores, "model string, snapshot string, date date, time string, city string, horse string, "
+                                          "betfair_back double, win_chance double")
+    ends = {tuple(r[k] for k in studies.KEY): r["finished"] for r in rows}
+    want = set()
+    for snapshot, chance, price in itertools.product(("early", "live"), studies.MIN_CHANCES, studies.MIN_PRICES):
+        total = peak = fall = wins = run = longest = n = 0
+        for s in sorted((s for s in scores if s[1] == snapshot), key=lambda s: s[2:6]):
+            end = ends[s[2:6]]
+            if end not in (None, "NR") and s[7] > chance and price <= s[6] < 999:
+                won = end in ("1", "1.0")
+                total += 2 * (s[6] - 1) if won else -2
+                peak, fall, n, wins = max(peak, total), max(fall, peak - total), n + 1, wins + won
+                run = 0 if won else run + 1
+                longest = max(longest, run)
+        if n:
+            want.add(("m", snapshot, chance, price, n, wins, round(total, 2), round(fall, 2), longest))
+    assert set(map(tuple, studies.sweep_frame(frame, results(spark, rows)).collect())) == want
