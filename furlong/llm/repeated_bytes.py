@@ -46,7 +46,9 @@ PLACES = LENGTH - GRAM + 1
 WIDTH = LENGTH + PLACES - 1
 CHUNK_BYTES = 6 << 20
 #: Compression of texts, which are sent twice.
-PACKED = 9
+PACKED = 12
+#: Bits of a gram's hash. Unequal grams with one hash only cost time.
+KEY_BITS = 44
 #: Strings whose anchors are sought at a time, below 2 ** 20.
 STEP = 1 << 16
 BYTE_HASHES = mix(np.arange(256))
@@ -90,7 +92,7 @@ def _anchors(data: np.ndarray, inside: np.ndarray, offset: int) -> tuple[np.ndar
     last = np.r_[first[1:], len(at)] - 1
     real = at[first] >= 0
     first, last = first[real], last[real]
-    return first + offset, last + offset, at[first] + offset, (total[at[first]] >> np.uint64(16)).astype(np.int64)
+    return first + offset, last + offset, at[first] + offset, (total[at[first]] >> np.uint64(64 - KEY_BITS)).astype(np.int64)
 
 
 class Suffixes:
@@ -231,11 +233,17 @@ def induce(of: Suffixes) -> None:
     _mark(queue, of, PLACES - 1)
 
 
+def _blocks(n: int) -> list[slice]:
+    """Slices that keep the places of all their bytes small."""
+    return [slice(at, at + STEP // 4) for at in range(0, n, STEP // 4)]
+
+
 def _tuples(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, docs: np.ndarray):
     """Distinct tuples: the code of each run, and the place of one run and the lowest document of each code."""
     sizes = last - first + LENGTH
+    joined = [data[expand(first[b], sizes[b])] for b in _blocks(len(first))]
     text = pa.Array.from_buffers(pa.large_binary(), len(first), [
-        None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int64)), pa.py_buffer(data[expand(first, sizes)])])
+        None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int64)), pa.py_buffer(np.concatenate([data[:0], *joined]))])
     codes = text.dictionary_encode().indices.to_numpy().astype(np.int64)
     order = np.lexsort((docs, codes))
     return codes, order[np.flatnonzero(np.diff(codes[order], prepend=-1))]
@@ -318,8 +326,10 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             tuples = np.zeros(len(one), TUPLE)
             low, high = at[one] - last[one], at[one] - first[one]
             tuples["low"], tuples["high"], tuples["doc"] = low, high, docs[one]
-            sizes = last[one] - first[one] + LENGTH
-            tuples["text"][np.repeat(np.arange(len(one)), sizes), expand(PLACES - 1 - high, sizes)] = data[expand(first[one], sizes)]
+            start, sizes = first[one], last[one] - first[one] + LENGTH
+            for b in _blocks(len(one)):
+                rows = np.repeat(np.arange(len(sizes[b])), sizes[b])
+                tuples["text"][b][rows, expand(PLACES - 1 - high[b], sizes[b])] = data[expand(start[b], sizes[b])]
             part = gram[one] % parts
             # Tuples of one gram lie together, which packs them better.
             order = np.lexsort((gram[one], part))
