@@ -149,6 +149,10 @@ def longest_edges(texts: DataFrame, least: int) -> DataFrame:
     frequent = spark.sparkContext.broadcast(_frequent_cells(texts, least, bits))
 
     def edges(batches):
+        for table in _summed(found(batches)):
+            yield from _by_part(table, parts)
+
+    def found(batches):
         for batch in slices(batches, limit=CHUNK_BYTES):
             names = batch.column("lang").dictionary_encode()
             words = Words(batch.column("text"))
@@ -177,36 +181,53 @@ def longest_edges(texts: DataFrame, least: int) -> DataFrame:
                 node = np.unique(node[goes_on] << 32 | words.codes[at + k], return_inverse=True)[1]
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), EDGE_TYPES)]
-                yield from _by_part(pa.RecordBatch.from_arrays(columns, EDGE), parts)
-
-    return (texts.mapInArrow(edges, "part int, edges array<struct<lang: string, phrase: string, places: long>>")
-            .repartitionById(parts, F.col("part")).mapInArrow(_add_edges, "lang string, phrase string, places long"))
-
-
-def _by_part(edges: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
-    """One row for each part that gets edges, so that a chunk sends few rows."""
-    part = pd.util.hash_array(edges.column("phrase").to_numpy(zero_copy_only=False), categorize=False) % parts
+                yield pa.Table.from_arrays(columns, EDGE)
+
+    return (texts.mapInArrow(edges, "part int, edges binary").repartitionById(parts, F.col("part"))
+            .mapInArrow(_add_edges, "lang string, phrase string, places long")
+            .groupBy("lang", "phrase").agg(F.sum("places").alias("places")))
+
+
+def _total(tables: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("places", "sum")])
+    return summed.select(["lang", "phrase", "places_sum"]).rename_columns(EDGE)
+
+
+def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Sums of equal edges, for about ``WAITING`` edges at a time."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += len(table)
+        if size > WAITING:
+            held = [_total(held)]
+            size = len(held[0])
+            if size > WAITING // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _total(held)
+
+
+def _by_part(edges: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
+    """Compressed edges for each part; sorted phrases share their beginnings."""
+    edges = edges.sort_by("phrase")
+    part = pd.util.hash_array(edges.column("phrase").to_numpy(), categorize=False) % parts
     order = np.argsort(part, kind="stable")
-    first = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
-    sent = pa.ListArray.from_arrays(pa.array(np.r_[first, len(order)].astype(np.int32)), edges.take(pa.array(order)).to_struct_array())
-    yield pa.RecordBatch.from_arrays([pa.array(part[order][first].astype(np.int32)), sent], ["part", "edges"])
+    first = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1)).tolist()
+    edges = edges.take(pa.array(order)).combine_chunks()
+    for start, end in zip(first, [*first[1:], len(order)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, edges.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(edges.slice(start, end - start))
+        yield pa.RecordBatch.from_arrays([pa.array([part[order[start]]], pa.int32()),
+                                          pa.array([sink.getvalue().to_pybytes()])], ["part", "edges"])
 
 
 def _add_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of equal edges; never holds more than the distinct ones and ``WAITING`` others."""
-    def total(tables):
-        summed = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("places", "sum")])
-        return summed.select(["lang", "phrase", "places_sum"]).rename_columns(EDGE)
-
-    tables, size = [], 0
-    for batch in batches:
-        for row in range(batch.num_rows):
-            tables.append(pa.Table.from_struct_array(batch.column("edges")[row].values))
-            size += len(tables[-1])
-            if size > WAITING:
-                tables, size = [total(tables)], 0
-    if tables:
-        yield from total(tables).combine_chunks().to_batches(1 << 16)
+    """The edges of a part, summed as far as memory allows."""
+    for table in _summed(pa.ipc.open_stream(edges.as_py()).read_all() for batch in batches for edges in batch.column("edges")):
+        yield from table.combine_chunks().to_batches(1 << 16)
 
 
 def _part(start: int | F.Column, size: F.Column) -> F.Column:
