@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from furlong.llm.corpus import corpus_table
-from furlong.llm.linking import across_blocks, shared_values, similar_groups
+from furlong.llm.linking import shared_values, similar_groups
 from furlong.llm.staging import stage
 from furlong.llm.texts import mix, slices
 
@@ -131,8 +131,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = (lines.select("id", "text").mapInArrow(_key_batches, "id long, buckets array<long>")
                .groupBy("id").agg(F.first("buckets").alias("buckets"))
                .select("id", F.explode("buckets").alias("bucket")))
-    groups = similar_groups(members, lines.select("id", "text").dropDuplicates(["id"]),
-                            shingle_similarity, SIMILAR, across_blocks(_block_links))
+    groups = similar_groups(members, lines.select("id", "text"),
+                            shingle_similarity, SIMILAR, _block_links)
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     grouped = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")) \

@@ -12,41 +12,39 @@ from pyspark.sql import functions as F
 from furlong.llm.components import connected_components
 from furlong.llm.staging import stage
 
-#: Items compared at a time where a bucket holds several groups.
-BLOCK = 128
+#: Items compared at a time where a bucket holds several groups, and the
+#: characters that their texts may have together.
+BLOCK, BLOCK_CHARS = 128, 4 << 20
 
 
-def _across_groups(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every pair of an item that stands apart and an item of another group."""
-    return (apart.join(others.select("bucket", F.col("id").alias("other"), F.col("of").alias("other_of")), "bucket")
-            .where("of != other_of")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-
-
-def similar_groups(members: DataFrame, texts: DataFrame,
-                   similarity: Callable[[Column, Column], Column], least: float,
-                   across: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] = _across_groups) -> DataFrame:
+def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column],
+                   least: float, links: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """Connected groups of items whose texts are at least ``least`` similar.
 
     ``members`` has ``bucket`` and ``id``, one row for each bucket of an item;
-    ``texts`` has ``id`` and ``text``. Returns ``id, component`` for the items
-    in groups of two or more, the component being the smallest id.
+    ``texts`` has ``id`` and ``text``, and may repeat rows. Returns ``id,
+    component`` for the items in groups of two or more, the component being the
+    smallest id.
 
     First each item is compared with one item of each of its buckets, chosen by a
     hash so that a large group has many of them. That joins nearly all groups in a
     fixed number of comparisons for each item. Then items that
-    still stand apart within a bucket are compared with its other groups, so no
-    link between two groups is lost and pairs inside a group are never formed.
-
-    ``across`` proposes those last comparisons. It gets the items that stand
-    apart and the others of their buckets (``bucket, id, of``: the group so far)
-    and the texts, and returns pairs ``a, b`` that join any two groups which a
-    link joins. By default it names every pair.
+    still stand apart within a bucket are compared with its other groups, block
+    by block, so no link between two groups is lost and pairs inside a group are
+    never formed. Only texts of items that share a bucket are moved, once.
+
+    ``links`` makes those last comparisons. It gets rows of a ``bucket`` and two
+    of its blocks, ``left`` and ``right`` (arrays of ``id``, ``of``: the group so
+    far, ``text`` and ``buckets``: all places where the item is compared), and
+    returns pairs ``a, b`` that join any two groups which a link joins.
     """
     leaders = members.groupBy("bucket").agg(
         F.min_by("id", F.xxhash64("id", "bucket")).alias("a"), F.min("id").alias("first"),
         F.max("id").alias("last")).where("first < last").select("bucket", "a")
     shared, _ = stage(members.join(leaders, "bucket").select("bucket", "a", F.col("id").alias("b")), "buckets")
+    # A leader is a member of its bucket, so ``b`` names every item.
+    texts, _ = stage(texts.join(shared.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+                     .dropDuplicates(["id"]), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs whose texts are similar."""
@@ -54,21 +52,48 @@ def similar_groups(members: DataFrame, texts: DataFrame,
         return (with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .where(similarity(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
 
-    links, _ = stage(linked(shared.where("a != b").select(
+    near, _ = stage(linked(shared.where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "links")
-    groups, _ = stage(connected_components(links), "groups")
+    groups, _ = stage(connected_components(near), "groups")
     placed = (shared.join(groups, shared.b == groups.id, "left")
               .select("bucket", "a", "b", F.coalesce("component", "b").alias("of")))
     home = placed.where("a = b").select("bucket", F.col("of").alias("home"))
     # The leader was compared with all others already.
     others = placed.where("a != b").select("bucket", F.col("b").alias("id"), "of")
     mixed = others.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
-    others, _ = stage(others.join(mixed.select("bucket"), "bucket").join(home, "bucket"), "others")
-    pairs = across(others.where("of != home").drop("home"), others.drop("home"), texts)
-    more, _ = stage(linked(pairs.distinct()), "links")
+    others, _ = stage(others.join(mixed.select("bucket"), "bucket").join(home, "bucket")
+                      .select("bucket", "id", "of", (F.col("of") != F.col("home")).alias("apart")), "others")
+    more, _ = stage(linked(_block_pairs(others, texts).mapInArrow(links, "a long, b long").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "links")
     if more.isEmpty():
         return groups
-    return connected_components(links.union(more))
+    return connected_components(near.union(more))
+
+
+def _block_pairs(others: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of blocks to compare: ``bucket``, ``left`` and ``right``.
+
+    Items of a bucket are dealt by hash into blocks, so that no task holds a whole
+    bucket: first those that stand apart, then its main group. Blocks of the
+    former meet each other once, and each block of the latter."""
+    items = others.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")).join(texts, "id")
+    rows = others.join(items, "id")
+
+    def blocks(of: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(of) / BLOCK, F.sum(F.when(of, F.length("text"))) / BLOCK_CHARS))
+
+    many = rows.groupBy("bucket").agg(blocks(F.col("apart")).alias("lefts"),
+                                      F.coalesce(blocks(~F.col("apart")), F.lit(0)).alias("rest")).where("lefts > 0")
+    many, _ = stage(many, "blocks")
+    place = F.expr("if(apart, pmod(xxhash64(id, bucket), lefts), lefts + pmod(xxhash64(id, bucket), rest))")
+    packed, _ = stage(rows.join(many, "bucket").groupBy("bucket", place.alias("block"))
+                      .agg(F.collect_list(F.struct("id", "of", "text", "buckets")).alias("items")), "blocks")
+    return (many.select("bucket", F.expr("lefts + rest - 1").alias("last"),
+                        F.explode(F.expr("sequence(0, lefts - 1)")).alias("first"))
+            .select("bucket", "first", F.explode(F.expr("sequence(first, last)")).alias("second"))
+            .join(packed.select("bucket", F.col("block").alias("first"), F.col("items").alias("left")), ["bucket", "first"])
+            .join(packed.select("bucket", F.col("block").alias("second"), F.col("items").alias("right")), ["bucket", "second"])
+            .select("bucket", "left", "right"))
 
 
 def shared_values(values: np.ndarray, owner: np.ndarray, items: int, split: int,
@@ -92,31 +117,3 @@ def shared_values(values: np.ndarray, owner: np.ndarray, items: int, split: int,
         held[item[part], column[part] - start] = 1
         shared += held[:split] @ held[split:].T
     return shared, np.bincount(owner, minlength=items)
-
-
-def across_blocks(links: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-                  ) -> Callable[[DataFrame, DataFrame, DataFrame], DataFrame]:
-    """Similar items of different groups, compared block by block.
-
-    Items of a bucket are dealt by hash into blocks of about ``BLOCK``, so that no
-    task holds a whole bucket, and only similar items leave a comparison. ``links``
-    gets rows of two blocks, ``left`` and ``right`` (arrays of ``id``, ``of`` and
-    ``text``), and returns pairs ``a, b``."""
-    def blocks(rows: DataFrame, texts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        many = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(f"{name}s"))
-        packed = (rows.join(many, "bucket").join(texts, "id")
-                  .groupBy("bucket", F.expr(f"pmod(xxhash64(id, bucket), {name}s)").alias(f"{name}_block"))
-                  .agg(F.collect_list(F.struct("id", "of", "text")).alias(name)))
-        return many, packed
-
-    def across(apart: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
-        left_count, left = blocks(apart, texts, "left")
-        right_count, right = blocks(others, texts, "right")
-        return (left_count.join(right_count, "bucket")
-                .select("bucket", "rights", F.explode(F.expr("sequence(0, lefts - 1)")).alias("left_block"))
-                .select("bucket", "left_block", F.explode(F.expr("sequence(0, rights - 1)")).alias("right_block"))
-                .join(left, ["bucket", "left_block"]).join(right, ["bucket", "right_block"])
-                .select("left", "right").mapInArrow(links, "a long, b long")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-
-    return across

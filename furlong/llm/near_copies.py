@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from furlong.llm.corpus import corpus_table
-from furlong.llm.linking import across_blocks, shared_values, similar_groups
+from furlong.llm.linking import shared_values, similar_groups
 from furlong.llm.staging import stage
 from furlong.llm.texts import hash_words, mix, shingle_hashes, slices, split_words
 
@@ -99,22 +98,28 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([part.column("id"), part.column("copy"), lists], ["id", "copy", "sketches"])
 
 
+def _numbered(*texts: str) -> list[np.ndarray]:
+    """Words of some texts as numbers, the same for equal words."""
+    codes: dict[str, int] = {}
+    return [np.array([codes.setdefault(w, len(codes)) for w in t.lower().split()], np.int64) for t in texts]
+
+
 def alignment_similarity(first: str, second: str, least: float = SIMILAR) -> float:
     """One minus the word edit distance over the longer length, by banded
-    alignment. The band widens until it holds the best alignment; pairs that
-    stay under ``least`` give 0.
+    alignment. Pairs that stay under ``least`` give 0.
     """
-    a, b = first.lower().split(), second.lower().split()
-    longest = max(len(a), len(b))
+    x, y = _numbered(first, second)
+    longest = max(len(x), len(y))
     most = int((1 - least) * longest + 1e-9)
-    if not longest or abs(len(a) - len(b)) > most:
-        return float(not longest)
-    codes: dict[str, int] = {}
-    x, y = (np.array([codes.setdefault(w, len(codes)) for w in t], np.int64) for t in (a, b))
-    # An alignment matches no more words than the texts share in any order.
-    shared = np.minimum(*(np.bincount(t, minlength=len(codes)) for t in (x, y))).sum()
-    if longest - shared > most:
-        return 0.0
+    distance = _distance(x, y, most)
+    return 1 - distance / max(1, longest) if distance <= most else 0.0
+
+
+def _distance(x: np.ndarray, y: np.ndarray, most: int) -> int:
+    """Word edit distance up to ``most``; the band widens until it holds the
+    best alignment. Larger distances give a number over ``most``."""
+    if abs(len(x) - len(y)) > most:
+        return most + 1
     shorter = min(len(x), len(y))
     differs = np.flatnonzero(x[:shorter] != y[:shorter])
     x, y = (t[differs[0] if len(differs) else shorter:] for t in (x, y))
@@ -122,57 +127,71 @@ def alignment_similarity(first: str, second: str, least: float = SIMILAR) -> flo
     differs = np.flatnonzero(x[len(x) - shorter:][::-1] != y[len(y) - shorter:][::-1])
     cut = differs[0] if len(differs) else shorter
     x, y = x[:len(x) - cut], y[:len(y) - cut]
-    band = max(8, abs(len(x) - len(y)))
+    band = max(32, abs(len(x) - len(y)))
     while True:
         band = min(band, most)
         distance = _banded_distance(x, y, band)
-        if distance <= band:
-            return 1 - distance / longest
-        if band == most:
-            return 0.0
+        if distance <= band or band == most:
+            return distance
         band *= 4
 
 
 def _banded_distance(x: np.ndarray, y: np.ndarray, band: int) -> int:
-    """Edit distance over alignments that stray at most ``band`` words."""
-    far = len(x) + len(y) + 1
-    width = 2 * band + 1
-    offset = np.arange(width)
-    padded = np.full(len(y) + 2 * width, -1, np.int64)
-    padded[band + 1:band + 1 + len(y)] = y
-    # Cell k of row i holds column i + k - band.
-    row = np.where(offset >= band, offset - band, far)
-    row[offset - band > len(y)] = far
-    for i, word in enumerate(x, 1):
-        change = row + (padded[i:i + width] != word)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        column = offset + (i - band)
-        if i <= band:
-            change[column < 0] = far
-            change[band - i] = i
-        if i + band > len(y):
-            change[column > len(y)] = far
-        row = np.minimum.accumulate(change - offset) + offset
-        if row.min() > band:
-            return far
-    at = len(y) - len(x) + band
-    return int(row[at]) if 0 <= at < width else far
+    """Edit distance over alignments that stray at most ``band`` words.
+
+    A column of the alignment keeps the cells of the band as bits of two
+    numbers: where a cell is one more, and where one less, than the cell above.
+    So a whole column takes a few operations, and memory grows with the band
+    only. Distances over ``band`` are lower bounds.
+    """
+    x, y = sorted((x.tolist(), y.tolist()), key=len, reverse=True)
+    distance = len(x) - len(y)
+    last, every, end = 1 << 2 * band, (2 << 2 * band) - 1, 1 << band + distance
+    more, less = every ^ ((2 << band) - 1), 0
+    # Rows of each word in the band, as they stood at the column given first.
+    rows: dict[int, tuple[int, int]] = {}
+    for column in range(1 - band, len(y) + 1):
+        if column + band <= len(x):
+            word = x[column + band - 1]
+            then, held = rows.get(word, (column, 0))
+            rows[word] = column, held >> column - then | last
+        if column < 1:
+            continue
+        then, held = rows.get(y[column - 1], (column, 0))
+        same = held >> column - then
+        more, less = more >> 1 | last, less >> 1
+        free = ((same & more) + more ^ more | same | less) & every  # as cheap as the cell before both words
+        right = (less | every ^ (free | more)) << 1 & every | 1
+        more, less = (free & more) << 1 & every | every ^ (free | right), free & right
+        if not free & end:
+            distance += 1
+            if distance > band:
+                break
+    return distance
 
 
 def are_near_copies(first: str, second: str) -> bool:
-    """Whether the alignment similarity is at least ``SIMILAR``.
+    """Whether the alignment similarity is at least ``SIMILAR``."""
+    x, y = _numbered(first, second)
+    words = max(x.max(initial=-1), y.max(initial=-1)) + 1
+    longest = max(len(x), len(y))
+    # An alignment matches no more words than the texts share in any order.
+    shared = np.minimum(*(np.bincount(t, minlength=words) for t in (x, y))).sum()
+    return longest - shared <= (1 - SIMILAR) * longest + 1e-9 and _align(x, y)
+
+
+def _align(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether at most a fifth of the longer text's words differ.
 
     Most near copies already show it word by word from both ends, with one gap
     between; only the others need the best alignment."""
-    a, b = sorted((first.lower().split(), second.lower().split()), key=len)
-    gap, shorter = len(b) - len(a), len(a)
-    if gap > (1 - SIMILAR) * len(b) + 1e-9:
+    x, y = sorted((x, y), key=len)
+    gap, most = len(y) - len(x), int((1 - SIMILAR) * len(y) + 1e-9)
+    if gap > most:
         return False
-    from_start = np.fromiter(map(ne, a, b), np.int64, shorter)
-    from_end = np.fromiter(map(ne, a, b[gap:]), np.int64, shorter)
+    from_start, from_end = x != y[:len(x)], x != y[gap:]
     changed = np.r_[0, np.cumsum(from_start)] + from_end.sum() - np.r_[0, np.cumsum(from_end)]
-    return bool(changed.min() + gap <= (1 - SIMILAR) * len(b) + 1e-9) \
-        or alignment_similarity(first, second) >= SIMILAR
+    return bool(changed.min() + gap <= most) or _distance(x, y, most) <= most
 
 
 @F.arrow_udf(DoubleType())
@@ -184,20 +203,21 @@ def aligned(first: pa.Array, second: pa.Array) -> pa.Array:
 def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near copies that join the groups of two blocks.
 
-    Only texts that share enough words in any order are aligned, and only while
-    their groups are not joined yet."""
+    Only texts that share enough words in any order are aligned, only in the
+    first bucket that they share, and only while their groups are not joined yet."""
     for batch in batches:
         for row in range(batch.num_rows):
             left, right = (batch.column(side)[row].values for side in ("left", "right"))
-            ids, groups, texts = (left.field(k).to_pylist() + right.field(k).to_pylist() for k in ("id", "of", "text"))
-            codes: dict[str, int] = {}
-            words = [[codes.setdefault(w, len(codes)) for w in t.lower().split()] for t in texts]
-            size = np.fromiter(map(len, words), np.int64, len(words))
-            owner = np.repeat(np.arange(len(words)), size)
-            word = np.concatenate([np.array(w, np.int64) for w in words])
-            labelled = word + len(codes) * _occurrence(word, owner)
-            shared, _ = shared_values(labelled, owner, len(words), len(left))
+            ids, groups, buckets = (left.field(k).to_pylist() + right.field(k).to_pylist()
+                                    for k in ("id", "of", "buckets"))
+            owner, word, known = split_words(pa.concat_arrays([left.field("text"), right.field("text")]))
+            owner, word = owner.astype(np.int64), word.astype(np.int64)
+            size = np.bincount(owner, minlength=len(ids))
+            ends = np.r_[0, np.cumsum(size)]
+            shared, _ = shared_values(word + len(known) * _occurrence(word, owner), owner, len(ids), len(left))
             longest = np.maximum(size[:len(left), None], size[len(left):])
+            places = [set(b) for b in buckets]
+            bucket = batch.column("bucket")[row].as_py()
             parent = {g: g for g in groups}
 
             def root(group: int) -> int:
@@ -209,7 +229,8 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for a, b in np.argwhere(longest - shared <= (1 - SIMILAR) * longest + 1e-3).tolist():
                 b += len(left)
                 x, y = root(groups[a]), root(groups[b])
-                if x != y and are_near_copies(texts[a], texts[b]):
+                if x != y and min(places[a] & places[b]) == bucket \
+                        and _align(*(word[ends[k]:ends[k + 1]] for k in (a, b))):
                     parent[x] = y
                     found.append((ids[a], ids[b]))
             yield pa.record_batch([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
@@ -235,7 +256,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     members = (known.where("not blank").groupBy("copy").agg(
         F.min("id").alias("id"), F.min_by("sketches", "id").alias("sketches"))
         .select("id", F.explode("sketches").alias("bucket")))
-    groups = similar_groups(members, rows, aligned, SIMILAR, across_blocks(_block_links))
+    groups = similar_groups(members, rows, aligned, SIMILAR, _block_links)
     return (known.join(copies, "copy").select(F.col("id").alias("doc_id"), "rep").distinct()
             .join(groups, F.col("rep") == groups.id, "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("component", "rep")).alias("group_id")))

@@ -94,6 +94,22 @@ def test_banded_alignment_matches_full_alignment():
         assert near_copies.are_near_copies(" ".join(a), " ".join(b)) == (want >= 0.8 - 1e-9)
 
 
+def test_no_link_is_lost_among_nearly_similar_texts(spark):
+    """Made-up texts around 0.8 to each other, in buckets of several blocks."""
+    pick, base, texts = random.Random(13), prose(77, 70).split(), []
+    for _ in range(330):
+        words = list(base)
+        for at in pick.sample(range(len(words)), pick.choice([4, 8, 11, 14, 17])):
+            words[at] = f"new{pick.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+             if sum(x != y for x, y in zip(texts[a].split(), texts[b].split())) <= 14]
+    want = roots(len(texts), links)
+    assert len(set(want)) > 20
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_repeated_lines_match_brute_force(spark):
     pick, texts = random.Random(7), []
     pool = [prose(i, pick.randint(4, 30)) for i in range(30)]
