@@ -21,7 +21,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[C
                    least: float, links: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """Connected groups of items whose texts are at least ``least`` similar.
 
-    ``members`` has ``bucket`` and ``id``, one row for each bucket of an item;
+    ``members`` has ``bucket`` and ``id``, a row for each bucket of an item;
     ``texts`` has ``id`` and ``text``, and may repeat rows. Returns ``id,
     component`` for the items in groups of two or more, the component being the
     smallest id.
@@ -38,9 +38,10 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[C
     far, ``text`` and ``buckets``: all places where the item is compared), and
     returns pairs ``a, b`` that join any two groups which a link joins.
     """
-    leaders = members.groupBy("bucket").agg(
-        F.min_by("id", F.xxhash64("id", "bucket")).alias("a"), F.min("id").alias("first"),
-        F.max("id").alias("last")).where("first < last").select("bucket", "a")
+    # Ids in an order that differs by bucket, and back again.
+    mask = F.xxhash64("bucket")
+    leaders = members.groupBy("bucket").agg(F.min(F.col("id").bitwiseXOR(mask)).alias("least"), F.count("*").alias("n")) \
+        .where("n > 1").select("bucket", F.col("least").bitwiseXOR(mask).alias("a"))
     shared, _ = stage(members.join(leaders, "bucket").select("bucket", "a", F.col("id").alias("b")), "buckets")
     # A leader is a member of its bucket, so ``b`` names every item.
     texts, _ = stage(texts.join(shared.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
