@@ -42,9 +42,13 @@ PARAGRAPHS = [
      "permitted provided that the following conditions are met:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
      "file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
-     "the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-     "License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+     "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((key, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+       f"{name} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+       "option) any later version.") for key, name, version in [
+           ("GPL-2.0", "General Public License", 2), ("GPL-3.0", "General Public License", 3),
+           ("LGPL-3.0", "Lesser General Public License", 3), ("AGPL-3.0", "Affero General Public License", 3)]),
 ]
 
 

@@ -273,6 +273,14 @@ def test_licence_notices_inside_other_text(spark):
     assert got == [["MIT"], ["GPL-3.0"], ["ISC"], ["CC-BY-SA-4.0", "ISC"], [], [], ["MIT"]]
 
 
+def test_file_headers_name_their_own_licence(spark):
+    headers = licences.PARAGRAPHS[-5:]
+    texts = [text for _, text in headers] + [f"/* {text} */ import os" for _, text in headers]
+    got = [[m.licence for m in r.m] for r in table(spark, texts).orderBy("doc_id").select(
+        licences.licence_notices(F.col("text")).alias("m")).collect()]
+    assert got == [[key] for key in ["MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0"]] * 2
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.95),
                                                (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
