@@ -2,7 +2,7 @@
 
 The package turns captured bookmaker, exchange and results data into typed
 tables, builds point-in-time runner features, trains and scores win models
-with MLlib, and settles chosen bets into profit and compounded-return reports.
+as random forests, and settles chosen bets into profit and compounded-return reports.
 
 Layout:
     functions/  column expressions (name cleaning, price parsing, payoffs)
