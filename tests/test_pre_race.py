@@ -4,8 +4,11 @@ import datetime as dt
 
 import pytest
 
-from furlong.plans.markets import pre_race_frame
+from furlong.operators.form import form_asof
+from furlong.operators.jockeys import resolve_jockeys
+from furlong.plans.markets import pre_race_frame, with_past
 from helpers import capture_rows as frame
+from helpers import normalise
 
 DAY, OTHER = dt.date(2023, 5, 2), dt.date(2023, 5, 3)
 SEEN = dt.datetime(2023, 5, 2, 9)
@@ -34,3 +37,26 @@ def test_only_priced_runners_are_ranked(card):
     """Bob has two quotes, so their mean is the price; two runners have none."""
     assert card == {"bob": ("14:00", 3.0, 1, 1, 0), "ann": ("14:00", 5.0, 2, 2, 0),
                     "cy": ("14:00", 3.0, 1, 2, 1)}
+
+
+def shuffles(df) -> int:
+    """Shuffles in the plan of ``df`` before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_form_and_jockeys_are_looked_up_in_one_move_of_the_card(spark):
+    """Made-up runs, some on the day of the card, which must not count."""
+    days = [dt.date(2023, 5, d) for d in (1, 1, 2, 3)]
+    history = spark.createDataFrame(
+        [(d, t, "town", h, f, j) for h in ("ann", "bob") for d, t, f, j in zip(days, ("13:00", "15:00", "14:00", "14:00"), (
+            4, 2, 1, 7), ("Jo Smith", "Al Smyth", None, "Al Smoth"))],
+        "date date, time string, city string, horse string, finished_int int, jockey string")
+    card = spark.createDataFrame(
+        [(DAY, "ann", "J. Smith"), (OTHER, "ann", "A. Smyth"), (OTHER, "bob", None), (DAY, "bob", "X"), (DAY, "new", "B. New"),
+         (dt.date(2023, 5, 4), "ann", "A. Smoth")], "date date, horse string, jockey string")
+    got = with_past(history, card)
+    columns = [*card.columns, "form", "jockey_resolved"]
+    apart = resolve_jockeys(history, form_asof(history.select("date", "time", "city", "horse", "finished_int"), card))
+    assert normalise(map(tuple, got.select(columns).collect())) == normalise(map(tuple, apart.select(columns).collect()))
+    assert got.where("horse = 'ann' and date = '2023-05-02'").first().form == [4, 2]
+    assert shuffles(got) < shuffles(apart)
