@@ -8,11 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.components import connected_components
 from furlong.llm.corpus import corpus_table
+from furlong.llm.linking import shared_values
 from furlong.llm.staging import stage
 
 #: Cosine similarity of linked vectors.
@@ -81,8 +84,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _unit(rows: pd.Series) -> np.ndarray:
-    out = np.array(rows.tolist(), float)
-    out /= np.abs(out).max(axis=1, keepdims=True)
+    return _scaled(np.array(rows.tolist(), float))
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    out = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
@@ -174,28 +180,30 @@ def _compared(classes: DataFrame, count: int) -> DataFrame:
         .select("id", "n", "embedding", "leaves", "leaf", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        leaf, low, high = key
-        first = rows[rows["block"] == low]
-        second = first if low == high else rows[rows["block"] == high]
-        if not len(first) or not len(second):
-            return pd.DataFrame({"id": [], "links": [], "lowest": []}).astype("int64")
-        x, y = np.nonzero(_unit(first["embedding"]) @ _unit(second["embedding"]).T >= SIMILAR)
-        ids, others = first["id"].to_numpy(), second["id"].to_numpy()
-        keep = ids[x] < others[y] if low == high else ids[x] != others[y]
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        leaf, low, high = (k.as_py() for k in key)
+        ids, n, block = (rows[c].to_numpy() for c in ("id", "n", "block"))
+        units = _scaled(rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(float))
+        first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        x, y = np.nonzero(units[first] @ units[second].T >= SIMILAR)
+        x, y = first[x], second[y]
+        keep = ids[x] < ids[y] if low == high else ids[x] != ids[y]
         x, y = x[keep], y[keep]
-        # Pairs that share several leaves count in the smallest of them only.
-        homes = [frozenset(h) for h in first["leaves"]]
-        other_homes = homes if low == high else [frozenset(h) for h in second["leaves"]]
-        here = np.fromiter((min(homes[i] & other_homes[j]) == leaf for i, j in zip(x.tolist(), y.tolist())),
-                           bool, len(x))
-        x, y = x[here], y[here]
-        ids, lowest = _lowest(ids[x], others[y])
-        links = np.bincount(np.searchsorted(ids, first["id"].to_numpy()[x]), second["n"].to_numpy()[y], len(ids)) \
-            + np.bincount(np.searchsorted(ids, others[y]), first["n"].to_numpy()[x], len(ids))
-        return pd.DataFrame({"id": ids, "links": links.astype(np.int64), "lowest": lowest})
-
-    return stage(paired.groupBy("leaf", "low", "high").applyInPandas(
+        if len(x):
+            # Pairs that share several leaves count in the smallest of them only.
+            (left, i), (right, j) = (np.unique(side, return_inverse=True) for side in (x, y))
+            homes = rows["leaves"].combine_chunks().take(pa.array(np.r_[left, right]))
+            owner, home = pc.list_parent_indices(homes).to_numpy(), homes.flatten().to_numpy()
+            so_far = home <= leaf
+            shared, _ = shared_values(home[so_far], owner[so_far], len(homes), len(left), 1 << 10)
+            here = shared[i, j] == 1
+            x, y = x[here], y[here]
+        found, lowest = _lowest(ids[x], ids[y])
+        links = np.bincount(np.searchsorted(found, ids[x]), n[y], len(found)) \
+            + np.bincount(np.searchsorted(found, ids[y]), n[x], len(found))
+        return pa.table({"id": found, "links": links.astype(np.int64), "lowest": lowest})
+
+    return stage(paired.groupBy("leaf", "low", "high").applyInArrow(
         compare, "id long, links long, lowest long"), "links")[0]
 
 
