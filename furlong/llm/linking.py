@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.components import connected_components
@@ -26,9 +26,10 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[C
     component`` for the items in groups of two or more, the component being the
     smallest id.
 
-    First each item is compared with one item of each of its buckets, chosen by a
-    hash so that a large group has many of them. That joins nearly all groups in a
-    fixed number of comparisons for each item. Then items that
+    Each bucket has a leader, chosen by a hash so that a large group has many of
+    them. First each item is compared with the leaders of two of its buckets, then
+    with those of its other buckets that are still in another group. That joins
+    nearly all groups in a few comparisons for each item. Then items that
     still stand apart within a bucket are compared with its other groups, block
     by block, so no link between two groups is lost and pairs inside a group are
     never formed. Only texts of items that share a bucket are moved, once.
@@ -38,11 +39,10 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[C
     far, ``text`` and ``buckets``: all places where the item is compared), and
     returns pairs ``a, b`` that join any two groups which a link joins.
     """
-    # Ids in an order that differs by bucket, and back again.
-    mask = F.xxhash64("bucket")
-    leaders = members.groupBy("bucket").agg(F.min(F.col("id").bitwiseXOR(mask)).alias("least"), F.count("*").alias("n")) \
-        .where("n > 1").select("bucket", F.col("least").bitwiseXOR(mask).alias("a"))
-    shared, _ = stage(members.join(leaders, "bucket").select("bucket", "a", F.col("id").alias("b")), "buckets")
+    # Ids in an order that differs by bucket, and back again. Rows meet once, as they are many.
+    mask, bucket = F.xxhash64("bucket"), Window.partitionBy("bucket")
+    shared, _ = stage(members.withColumns({"a": F.min(F.col("id").bitwiseXOR(mask)).over(bucket), "n": F.count("*").over(bucket)})
+                      .where("n > 1").select("bucket", F.col("a").bitwiseXOR(mask).alias("a"), F.col("id").alias("b")), "buckets")
     # A leader is a member of its bucket, so ``b`` names every item.
     texts, _ = stage(texts.join(shared.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
                      .dropDuplicates(["id"]), "texts")
@@ -50,25 +50,37 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[C
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs whose texts are similar."""
         with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return (with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                .where(similarity(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"))
-
-    near, _ = stage(linked(shared.where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "links")
-    groups, _ = stage(connected_components(near), "groups")
-    placed = (shared.join(groups, shared.b == groups.id, "left")
-              .select("bucket", "a", "b", F.coalesce("component", "b").alias("of")))
-    home = placed.where("a = b").select("bucket", F.col("of").alias("home"))
-    # The leader was compared with all others already.
-    others = placed.where("a != b").select("bucket", F.col("b").alias("id"), "of")
+        return stage(with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                     .where(similarity(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"), "links")[0]
+
+    def placed(groups: DataFrame) -> DataFrame:
+        """``shared`` with the groups of the item, ``of``, and of its leader, ``home``."""
+        return (shared.join(groups.select(F.col("id").alias("b"), F.col("component").alias("of")), "b", "left")
+                .join(groups.select(F.col("id").alias("a"), F.col("component").alias("home")), "a", "left")
+                .select("bucket", "a", "b", F.coalesce("of", "b").alias("of"), F.coalesce("home", "a").alias("home")))
+
+    def joined(groups: DataFrame, more: DataFrame) -> DataFrame:
+        """Groups after further links."""
+        if more.isEmpty():
+            return groups
+        return stage(connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)),
+                     "groups")[0]
+
+    # Members of a large group share most of their buckets, so two leaders join nearly all of them.
+    ends = shared.groupBy("b").agg(F.array(F.min_by("a", "bucket"), F.max_by("a", "bucket")).alias("ends"))
+    first = _different(ends.select(F.explode("ends").alias("a"), "b"))
+    groups, _ = stage(connected_components(linked(first)), "groups")
+    groups = joined(groups, linked(_different(placed(groups).where("of != home")).join(first, ["a", "b"], "left_anti")))
+    # The leader was compared with all others already, or is in their group.
+    others = placed(groups).where("a != b").select("bucket", F.col("b").alias("id"), "of", (F.col("of") != F.col("home")).alias("apart"))
     mixed = others.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
-    others, _ = stage(others.join(mixed.select("bucket"), "bucket").join(home, "bucket")
-                      .select("bucket", "id", "of", (F.col("of") != F.col("home")).alias("apart")), "others")
-    more, _ = stage(linked(_block_pairs(others, texts).mapInArrow(links, "a long, b long").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "links")
-    if more.isEmpty():
-        return groups
-    return connected_components(near.union(more))
+    others, _ = stage(others.join(mixed.select("bucket"), "bucket"), "others")
+    return joined(groups, linked(_different(_block_pairs(others, texts).mapInArrow(links, "a long, b long"))))
+
+
+def _different(pairs: DataFrame) -> DataFrame:
+    """Each pair ``a, b`` of two items once, the smaller id first."""
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _block_pairs(others: DataFrame, texts: DataFrame) -> DataFrame:
