@@ -15,14 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     self-links do not matter. Returns ``id, component`` for each id in a link
     to another id; an empty table gives an empty result.
 
-    Alternates two steps until the links stop changing: every id points its
-    larger neighbours at its smallest one, then its smaller neighbours too.
-    Long chains halve each time, and what remains is one star per component.
+    Alternates two steps until one star per component remains: every id points
+    its larger neighbours at its smallest one, then its smaller neighbours too.
+    Long chains halve each time, and links that are stars already take no step.
     Minima are combined before each shuffle, so a much-linked id stays cheap.
     """
     edges, path = stage(_downward(links), "links")
-    before = None
-    while True:
+    while _are_tangled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")) \
             .select("a", F.least("a", "low").alias("low"))
@@ -35,11 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         found, found_path = stage(_downward(smaller.select("e.*")), "links")
         discard(edges, path)
         edges, path = found, found_path
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = state
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
+
+
+def _are_tangled(edges: DataFrame) -> bool:
+    """Whether an id has a link to a smaller id and any other link."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e"))
+    ids = ends.groupBy("e.id").agg(F.max("e.up").alias("up"), F.count("*").alias("n"))
+    return bool(ids.agg(F.max(F.expr("up = 1 and n > 1"))).first()[0])
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from furlong.llm.staging import stage
 
 #: Items compared at a time where a bucket holds several groups, and the
 #: characters that their texts may have together.
-BLOCK, BLOCK_CHARS = 128, 4 << 20
+BLOCK, BLOCK_CHARS = 512, 4 << 20
 
 
 def similar_groups(members: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column],
@@ -124,7 +124,9 @@ def shared_values(values: np.ndarray, owner: np.ndarray, items: int, split: int,
     used = column >= 0
     column, item = column[used], owner[used]
     shared = np.zeros((split, items - split), np.float32)
-    for start in range(0, int(both.sum()), width):  # bounds the memory for very long texts
+    columns = int(both.sum())
+    width = min(width, columns)
+    for start in range(0, columns, max(width, 1)):  # bounds the memory for very long texts
         part = slice(*np.searchsorted(column, (start, start + width)))
         held = np.zeros((items, width), np.float32)
         held[item[part], column[part] - start] = 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,12 @@ SKETCHES, KEPT = 32, 2
 LOWEST = 32
 
 
-def _occurrence(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """How often each value stood in its text before."""
-    order = np.lexsort((values, rows))
-    new = np.r_[True, (np.diff(values[order]) != 0) | (np.diff(rows[order]) != 0)]
-    count = np.arange(len(values)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-    out = np.empty(len(values), np.int64)
+def _occurrence(*keys: np.ndarray) -> np.ndarray:
+    """How often the keys of each place stood together before, as a value and its text."""
+    order = np.lexsort(keys)
+    new = np.r_[True, np.any([np.diff(k[order]) != 0 for k in keys], axis=0)]
+    count = np.arange(len(order)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    out = np.empty(len(order), np.int64)
     out[order] = count
     return out
 
@@ -208,15 +209,15 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             left, right = (batch.column(side)[row].values for side in ("left", "right"))
-            ids, groups, buckets = (left.field(k).to_pylist() + right.field(k).to_pylist()
-                                    for k in ("id", "of", "buckets"))
+            ids, groups = (left.field(k).to_pylist() + right.field(k).to_pylist() for k in ("id", "of"))
+            buckets = pa.concat_arrays([left.field("buckets"), right.field("buckets")])
             owner, word, known = split_words(pa.concat_arrays([left.field("text"), right.field("text")]))
             owner, word = owner.astype(np.int64), word.astype(np.int64)
             size = np.bincount(owner, minlength=len(ids))
             ends = np.r_[0, np.cumsum(size)]
-            shared, _ = shared_values(word + len(known) * _occurrence(word, owner), owner, len(ids), len(left))
+            shared, _ = shared_values(word + len(known) * _occurrence(owner * len(known) + word), owner, len(ids), len(left))
             longest = np.maximum(size[:len(left), None], size[len(left):])
-            places = [set(b) for b in buckets]
+            places = cache(lambda item, buckets=buckets: frozenset(buckets[item].as_py()))
             bucket = batch.column("bucket")[row].as_py()
             parent = {g: g for g in groups}
 
@@ -229,7 +230,7 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for a, b in np.argwhere(longest - shared <= (1 - SIMILAR) * longest + 1e-3).tolist():
                 b += len(left)
                 x, y = root(groups[a]), root(groups[b])
-                if x != y and min(places[a] & places[b]) == bucket \
+                if x != y and min(places(a) & places(b)) == bucket \
                         and _align(*(word[ends[k]:ends[k + 1]] for k in (a, b))):
                     parent[x] = y
                     found.append((ids[a], ids[b]))
